@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_same_rows, data_dir, rows_of, sql_rows
+from tests.conftest import assert_matches_sql, data_dir
 from trellis.plans import clinical as J
 
 CLINICAL = ["admissions", "patients", "icustays", "diagnoses_icd"]
@@ -30,4 +30,4 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, folder, job, sql):
     d = data_dir(folder)
-    assert_same_rows(rows_of(job(spark, d)), sql_rows(sql, d, CLINICAL))
+    assert_matches_sql(job(spark, d), sql, d, CLINICAL)
