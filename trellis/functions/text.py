@@ -71,10 +71,16 @@ def remove_stopwords(tokens: Column | str, words: list[str] | None = None) -> Co
 
 
 def ngrams(tokens: Column | str, n: int = 3) -> Column:
-    """Sliding n-grams joined by one space; fewer than n tokens give an empty array."""
+    """Sliding n-grams joined by one space; fewer than n tokens give an empty array.
+
+    The n shifted slices of the tokens are zipped and each tuple joined, so
+    the per-gram lambda only sees its own tuple and the tokens are read a
+    fixed number of times per row.
+    """
     tokens = _col(tokens)
-    starts = F.sequence(F.lit(1), F.size(tokens) - F.lit(n - 1))
-    grams = F.transform(starts, lambda i: F.array_join(F.slice(tokens, i, n), " "))
+    count = F.size(tokens) - F.lit(n - 1)
+    shifted = [F.slice(tokens, F.lit(i + 1), F.greatest(count, F.lit(1))).alias(str(i)) for i in range(n)]
+    grams = F.transform(F.arrays_zip(*shifted), lambda z: F.concat_ws(" ", *[z[str(i)] for i in range(n)]))
     return F.when(tokens.isNull(), F.lit(None)).when(
         F.size(tokens) >= F.lit(n), grams).otherwise(F.array().cast("array<string>"))
 
@@ -83,3 +89,13 @@ def token_count(tokens: Column | str) -> Column:
     """Number of tokens; null tokens give null."""
     tokens = _col(tokens)
     return F.when(tokens.isNotNull(), F.size(tokens)).cast("int")
+
+
+def explode_rows(array: Column | str) -> Column:
+    """One row per element, and a null row for an empty or null array.
+
+    Used with a filter on the element instead of ``explode``: for a plain
+    explode the optimizer adds a non-empty filter below the projection that
+    repeats the whole array expression, which is costly for tokenisers.
+    """
+    return F.explode_outer(_col(array))

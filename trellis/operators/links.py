@@ -45,7 +45,7 @@ def extract_links(pages: DataFrame, url_col: str = "url", html_col: str = "html"
     with_href = F.filter(raw, lambda v: v.isNotNull())
     per_page = pages.where(F.col(html_col).isNotNull()).select(
         F.col(url_col).alias("url"), with_href.alias("_hrefs"))
-    rows = per_page.select("url", F.posexplode("_hrefs").alias("_pos", "_v"))
+    rows = per_page.select("url", F.posexplode_outer("_hrefs").alias("_pos", "_v")).where(F.col("_v").isNotNull())
     return rows.select("url", (F.col("_pos") + 1).cast("int").alias("ordinal"),
                        _decode(_unquote(F.col("_v"))).alias("href"))
 

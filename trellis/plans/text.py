@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trellis.functions import text as T
+from trellis.functions.text import explode_rows
 from trellis.operators import text_features as X
 from trellis.plans.common import round_results, tables
 
@@ -43,15 +44,16 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding word trigrams of every sentence."""
-    return _sentences(spark, data_dir).select(
-        "sentence_id", T.ngrams(T.regex_tokenize("sentence"), 3).alias("grams"))
+    tokens = _sentences(spark, data_dir).select("sentence_id", T.regex_tokenize("sentence").alias("tokens"))
+    # Tokens are a column of their own so the n-gram lambda does not re-tokenise per position.
+    return tokens.select("sentence_id", T.ngrams("tokens", 3).alias("grams"))
 
 
 def trigram_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every trigram and the number of sentences containing it."""
     grams = sentence_trigrams(spark, data_dir)
-    per_sentence = grams.select("sentence_id", F.explode("grams").alias("gram")) \
-        .groupBy("sentence_id", "gram").agg(F.count(F.lit(1)).alias("_k"))
+    per_sentence = grams.select("sentence_id", explode_rows("grams").alias("gram")) \
+        .where(F.col("gram").isNotNull()).groupBy("sentence_id", "gram").agg(F.count(F.lit(1)).alias("_k"))
     return per_sentence.groupBy("gram").agg(F.sum("_k").alias("n"), F.count(F.lit(1)).alias("n_sentences"))
 
 
