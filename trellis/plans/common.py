@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType
 
 from trellis.session import fresh_dir
-from trellis.sources.tables import read_table, write_table
+from trellis.sources.tables import read_table, spread, write_table
+
+# Tables of raw text whose rows are parsed one by one.
+RAW_TEXT_TABLES = ("rating_lines", "link_lines", "web_pages", "sentences")
 
 # Places kept when a job hands back floating-point results for comparison.
 RESULT_PLACES = 6
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Read several named tables of a data folder."""
-    return [read_table(spark, data_dir, n) for n in names]
+    """Read several named tables of a data folder; raw-text tables are spread over the cores."""
+    return [spread(read_table(spark, data_dir, n)) if n in RAW_TEXT_TABLES else read_table(spark, data_dir, n)
+            for n in names]
 
 
 def round_results(df: DataFrame, places: int = RESULT_PLACES) -> DataFrame:

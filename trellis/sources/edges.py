@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trellis.sources.ratings import WHITE_SPACE
+
 
 def parse_link_lines(lines: DataFrame, line_col: str = "line",
                      line_no_col: str = "line_no") -> tuple[DataFrame, DataFrame]:
@@ -14,7 +16,7 @@ def parse_link_lines(lines: DataFrame, line_col: str = "line",
     are the edge and further fields are ignored. Blank and one-field lines
     are dropped. No text is special, so a line starting with ``#`` is an edge.
     """
-    fields = F.split(F.regexp_replace(F.col(line_col), r"^\s+|\s+$", ""), r"\s+", -1)
+    fields = F.split(F.btrim(F.col(line_col), F.lit(WHITE_SPACE)), r"\s+", -1)
     parts = lines.select(F.col(line_no_col).alias("line_no"), F.col(line_col).alias("line"),
                          fields.alias("_f"))
     ok = F.coalesce((F.size("_f") >= F.lit(2)) & (F.get(F.col("_f"), 0) != F.lit("")), F.lit(False))

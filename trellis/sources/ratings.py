@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # A 64-bit integer user id and a finite decimal rating, as text.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# White-space characters trimmed from both ends of a line.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def parse_rating_lines(lines: DataFrame, line_col: str = "line",
@@ -19,7 +21,7 @@ def parse_rating_lines(lines: DataFrame, line_col: str = "line",
     trimmed text) and a finite decimal rating. Returns ``(ratings,
     malformed)``: ``line_no, user_id, movie_id, rating`` and the raw rows.
     """
-    body = F.regexp_replace(F.regexp_replace(F.col(line_col), r"^\s+|\s+$", ""), r",+$", "")
+    body = F.regexp_replace(F.btrim(F.col(line_col), F.lit(WHITE_SPACE)), r",+$", "")
     parts = lines.select(F.col(line_no_col).alias("line_no"), F.col(line_col).alias("line"),
                          F.split(body, ",", -1).alias("_f"))
     user = F.trim(F.get(F.col("_f"), 0))
