@@ -19,6 +19,11 @@ ADMISSION_TIME_COLUMNS = ["admittime", "dischtime", "deathtime", "edregtime", "e
 ADMISSION_TEXT_COLUMNS = ["admission_type", "admission_location", "insurance", "language",
                           "religion", "marital_status", "ethnicity", "diagnosis"]
 
+# Columns of the stay and admission rows that the cohorts carry.
+STAY_COLUMNS = ["subject_id", "row_id", "hadm_id", "icustay_id", "first_careunit", "los"]
+ADMISSION_COLUMNS = ["subject_id", "row_id", "hadm_id", "admittime", "deathtime", "admission_location",
+                     "insurance", "ethnicity", "diagnosis"]
+
 # Care units and shortest stay (days) of the mortality cohort.
 MORTALITY_CARE_UNITS = ["MICU", "SICU"]
 MIN_STAY_DAYS = 1.0 / 6.0
@@ -132,8 +137,9 @@ def comorbidity(diagnoses: DataFrame) -> DataFrame:
 
 def _first_stay_with_first_admission(admissions: DataFrame, stays: DataFrame,
                                      same_admission: bool) -> DataFrame:
-    first_stay = first_per_key(stays, ["subject_id"], ["row_id"])
-    first_adm = first_per_key(admissions, ["subject_id"], ["row_id"])
+    # Only the columns the cohorts use enter the packed rows, so the scans stay pruned.
+    first_stay = first_per_key(stays.select(*STAY_COLUMNS), ["subject_id"], ["row_id"])
+    first_adm = first_per_key(admissions.select(*ADMISSION_COLUMNS), ["subject_id"], ["row_id"])
     stay_cols = first_stay.select("subject_id", F.col("hadm_id").alias("_stay_hadm"),
                                   "icustay_id", "first_careunit", "los")
     # Both sides are keyed by subject_id alone, so this join needs no new shuffle;

@@ -12,14 +12,12 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 WHITE_SPACE = " \t\n\r\f\u000b"
 
 
-def parse_rating_lines(lines: DataFrame, line_col: str = "line",
-                       line_no_col: str = "line_no") -> tuple[DataFrame, DataFrame]:
-    """Split raw lines into typed ratings and malformed lines.
+def rating_line_fields(lines: DataFrame, line_col: str = "line", line_no_col: str = "line_no") -> DataFrame:
+    """``line_no, line, user_id, movie_id, rating, valid`` for every raw line.
 
     A line is trimmed, loses trailing commas, and must then split on ``,``
     into exactly three fields: an integer user, a non-empty movie id (kept as
-    trimmed text) and a finite decimal rating. Returns ``(ratings,
-    malformed)``: ``line_no, user_id, movie_id, rating`` and the raw rows.
+    trimmed text) and a finite decimal rating.
     """
     body = F.regexp_replace(F.btrim(F.col(line_col), F.lit(WHITE_SPACE)), r",+$", "")
     parts = lines.select(F.col(line_no_col).alias("line_no"), F.col(line_col).alias("line"),
@@ -35,6 +33,17 @@ def parse_rating_lines(lines: DataFrame, line_col: str = "line",
         (F.size("_f") == F.lit(3)).alias("_three"))
     ok = F.coalesce(F.col("_three") & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
                     & F.col("rating").isNotNull(), F.lit(False))
-    ratings = typed.where(ok).select("line_no", "user_id", "movie_id", "rating")
-    malformed = typed.where(~ok).select("line_no", "line")
+    return typed.select("line_no", "line", "user_id", "movie_id", "rating", ok.alias("valid"))
+
+
+def parse_rating_lines(lines: DataFrame, line_col: str = "line",
+                       line_no_col: str = "line_no") -> tuple[DataFrame, DataFrame]:
+    """Split raw lines into typed ratings and malformed lines.
+
+    Returns ``(ratings, malformed)``: ``line_no, user_id, movie_id, rating``
+    and ``line_no, line``.
+    """
+    fields = rating_line_fields(lines, line_col, line_no_col)
+    ratings = fields.where(F.col("valid")).select("line_no", "user_id", "movie_id", "rating")
+    malformed = fields.where(~F.col("valid")).select("line_no", "line")
     return ratings, malformed
