@@ -26,6 +26,8 @@ CASES = [
     (J.admissions_missing_map, J.ADMISSIONS_MISSING_MAP_SQL),
     (J.admissions_missing_patterns, J.ADMISSIONS_MISSING_PATTERNS_SQL),
     (J.clinical_table_profile, J.CLINICAL_TABLE_PROFILE_SQL),
+    (J.mortality_rate_by_age_band, J.MORTALITY_RATE_BY_AGE_BAND_SQL),
+    (J.stay_length_quartiles_by_care_unit, J.STAY_LENGTH_QUARTILES_BY_CARE_UNIT_SQL),
 ]
 
 

@@ -21,6 +21,7 @@ CASES = [
     (J.movie_recommendation_scores, J.MOVIE_RECOMMENDATION_SCORES_SQL),
     (J.recommendation_stage_restart, J.MOVIE_RECOMMENDATION_SCORES_SQL),
     (J.top_k_recommendations_with_titles, J.TOP_K_RECOMMENDATIONS_WITH_TITLES_SQL),
+    (J.user_rating_activity, J.USER_RATING_ACTIVITY_SQL),
 ]
 
 

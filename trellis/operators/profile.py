@@ -199,3 +199,21 @@ def table_profile(df: DataFrame, table_name: str) -> DataFrame:
         for i, c in enumerate(cols)])).alias("_c"))
     return long.select(F.lit(table_name).alias("table_name"), "_c.column_name", "_c.column_position",
                        "_c.kind", F.col("_rows").alias("n_rows"), "_c.n_non_null")
+
+
+def outcome_rate(df: DataFrame, by: str, outcome: str) -> DataFrame:
+    """``by, n, n_events, rate``: rows, rows with the 0/1 outcome set, and their share."""
+    return df.groupBy(by).agg(F.count(F.lit(1)).alias("n"),
+                              F.sum(F.col(outcome).cast("bigint")).alias("n_events")) \
+        .withColumn("rate", F.col("n_events") / F.col("n"))
+
+
+def exact_quartiles(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """``by..., n, q1, median, q3, minimum, maximum`` with linear interpolation."""
+    v = F.col(value)
+    agg = df.where(v.isNotNull()).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
+        F.min(v).alias("minimum"), F.max(v).alias("maximum"))
+    return agg.select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
+                      F.col("_q")[2].alias("q3"), "minimum", "maximum")

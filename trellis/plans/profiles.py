@@ -97,6 +97,17 @@ def admissions_missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame
     return P.missing_patterns(adm)
 
 
+def mortality_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty-day mortality rate of the cohort per adult age band."""
+    return round_results(P.outcome_rate(build_mortality_cohort(spark, data_dir), "age_band", OUTCOME))
+
+
+def stay_length_quartiles_by_care_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles and range of stay length per first care unit over all stays."""
+    (stays,) = tables(spark, data_dir, "icustays")
+    return round_results(P.exact_quartiles(stays, "los", ["first_careunit"]))
+
+
 def clinical_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kind, rows and non-null counts of every clinical column."""
     parts = [P.table_profile(t, n) for n, t in zip(CLINICAL_TABLES, tables(spark, data_dir, *CLINICAL_TABLES))]
@@ -256,3 +267,16 @@ c AS (SELECT pattern, k, count(*) AS n FROM all_rows GROUP BY ALL)
 SELECT pattern, n, CAST(row_number() OVER (ORDER BY n DESC, pattern COLLATE "binary") AS INTEGER) AS pattern_rank,
   CAST(k AS INTEGER) AS n_missing_columns FROM c
 """
+
+MORTALITY_RATE_BY_AGE_BAND_SQL = f"""
+SELECT age_band, count(*) AS n, CAST(sum({OUTCOME}) AS BIGINT) AS n_events,
+  round(sum({OUTCOME}) / count(*), 6) AS rate
+FROM ({MORTALITY_COHORT_SQL}) GROUP BY age_band
+"""
+
+STAY_LENGTH_QUARTILES_BY_CARE_UNIT_SQL = """
+SELECT first_careunit, count(*) AS n, round(quantile_cont(los, 0.25), 6) AS q1,
+  round(quantile_cont(los, 0.5), 6) AS median, round(quantile_cont(los, 0.75), 6) AS q3,
+  round(min(los), 6) AS minimum, round(max(los), 6) AS maximum
+FROM icustays WHERE los IS NOT NULL GROUP BY first_careunit
+"""
