@@ -62,10 +62,13 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = edges.select("src", "dst").distinct()
     deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    links = e.join(deg, "src").select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("_share"))
-    links = links.checkpoint()
+    # Edges are hash-partitioned by source once and checkpointed with that layout,
+    # so each round's join only moves the rank table, never the edges.
+    links = e.join(deg, "src").select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("_share")) \
+        .repartition(parts, "src").checkpoint()
     ranks = deg.select(F.col("src").alias("node"), F.lit(1.0).alias("rank"))
     for i in range(1, rounds + 1):
         sent = links.join(ranks.withColumnRenamed("node", "src"), "src") \
