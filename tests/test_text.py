@@ -156,3 +156,13 @@ def test_word_and_sentence_vectors(spark):
     assert set(words) == want_words
     vectors = J.sentence_vectors(spark, d)
     assert vectors.count() == sentences.count()
+
+
+def test_document_vectors_split_frequent_words(spark, monkeypatch):
+    vecs = spark.createDataFrame([("p", [2.0, 4.0, 6.0]), ("q", [1.0, 1.0, 1.0])], "word string, vector array<double>")
+    docs = spark.createDataFrame([(i, ["p"] * (i % 3) + ["q", "zz"]) for i in range(40)] + [(99, [])],
+                                 "id long, tokens array<string>")
+    want = sorted((r.id, tuple(r.vector)) for r in X.document_vectors(docs, "id", "tokens", vecs, 3).collect())
+    monkeypatch.setattr(X, "WORD_ROWS_PER_TASK", 2)
+    got = sorted((r.id, tuple(r.vector)) for r in X.document_vectors(docs, "id", "tokens", vecs, 3).collect())
+    assert got == want and len(got) == 41
