@@ -86,3 +86,15 @@ def test_crawl_round_limit_raises(spark):
     scoped = L.filter_links(L.extract_links(pages), r"site\.test")
     with pytest.raises(L.CrawlRoundLimit):
         L.crawl(spark, scoped, pages, ["http://site.test/"], fresh_dir(spark, "t-limit"), max_rounds=1)
+
+
+def test_crawl_ignores_unfinished_round_attempt(spark, tmp_path):
+    pages = spark.createDataFrame(PAGES, "url string, html string")
+    scoped = L.filter_links(L.extract_links(pages), r"site\.test")
+    state = str(tmp_path / "crawl")
+    L.crawl(spark, scoped, pages, ["http://site.test/"], state, stop_after=1)
+    # An interrupted attempt of round 2: a folder without a finished write.
+    (tmp_path / "crawl" / "round=2" / "attempt=interrupted").mkdir(parents=True)
+    got = L.crawl(spark, scoped, pages, ["http://site.test/"], state)
+    assert sorted((r.url, r.depth) for r in got.collect()) == [
+        ("http://site.test/a", 1), ("http://site.test/b", 2), ("http://site.test/gone?x=1&y=2", 3)]

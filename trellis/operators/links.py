@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trellis.sources.files import is_complete, list_dirs
+from trellis.sources.files import completed_attempt, new_attempt
 
 # Comments (to their end, or the end of the page) and script elements.
 HIDDEN_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<script\b[^>]*>.*?(?:</script\s*>|\z)"
@@ -55,11 +55,6 @@ def filter_links(links: DataFrame, pattern: str = DEFAULT_SCOPE) -> DataFrame:
     return links.where(F.col("href").rlike(pattern))
 
 
-def _read_rounds(spark: SparkSession, state_dir: str, rounds) -> DataFrame:
-    paths = [f"{state_dir}/round={k}" for k in rounds]
-    return spark.read.option("basePath", state_dir).parquet(*paths)
-
-
 class CrawlRoundLimit(RuntimeError):
     """The crawl still had new URLs when it reached its round limit."""
 
@@ -69,45 +64,49 @@ def crawl(spark: SparkSession, links: DataFrame, pages: DataFrame, seeds: list[s
     """Breadth-first crawl over stored links, persisted round by round.
 
     ``links`` has ``url, href``; ``pages`` lists the stored ``url`` values.
-    Round k's newly found URLs are written to ``state_dir/round=k``; together
-    the finished rounds are the visited set and the last one is the frontier.
-    Started again over the same folder, the crawl resumes after its last
-    finished round. URLs compare as plain strings; a URL without a stored
-    page is a leaf. Returns ``url, depth, stored`` for every URL reached in
-    one or more steps, or None when stopped by ``stop_after``.
+    Round k's newly found URLs (with ``depth = k``) are written under
+    ``state_dir/round=k``; together the finished rounds are the visited set
+    and the last one is the frontier. Started again over the same folder,
+    the crawl resumes after its last finished round; an unfinished round is
+    written again as a new attempt, never over the old one. URLs compare as
+    plain strings; a URL without a stored page is a leaf. Returns ``url,
+    depth, stored`` for every URL reached in one or more steps, or None when
+    stopped by ``stop_after``. Reaching ``max_rounds`` with URLs still to
+    visit raises :class:`CrawlRoundLimit`.
     """
     def round_path(k: int) -> str:
         return f"{state_dir}/round={k}"
 
-    done = sorted(int(n.split("=", 1)[1]) for n in list_dirs(spark, state_dir)
-                  if n.startswith("round=") and is_complete(spark, round_path(int(n.split("=", 1)[1]))))
-    # Rounds are written in order, so only a prefix 0..k can be complete.
-    last = -1
-    for k in done:
-        if k != last + 1:
+    rounds: list[str] = []
+    while True:
+        done = completed_attempt(spark, round_path(len(rounds)))
+        if done is None:
             break
-        last = k
-    if last < 0:
-        spark.createDataFrame([(s,) for s in dict.fromkeys(seeds)], "url string") \
-            .write.mode("overwrite").parquet(round_path(0))
-        last = 0
+        rounds.append(done)
+    if not rounds:
+        spark.createDataFrame([(s, 0) for s in dict.fromkeys(seeds)], "url string, depth int") \
+            .write.parquet(new_attempt(round_path(0)))
+        rounds.append(completed_attempt(spark, round_path(0)))
     edges = links.select(F.col("url").alias("_from"), F.col("href").alias("url")).distinct()
     while True:
-        frontier = _read_rounds(spark, state_dir, [last])
+        last = len(rounds) - 1
+        frontier = spark.read.parquet(rounds[last])
         if frontier.isEmpty():
             break
         if stop_after is not None and last >= stop_after:
             return None
         if last >= max_rounds:
             raise CrawlRoundLimit(f"crawl not finished after {max_rounds} rounds")
-        visited = _read_rounds(spark, state_dir, range(last + 1))
+        visited = spark.read.parquet(*rounds).select("url")
         found = (edges.join(frontier.select(F.col("url").alias("_from")), "_from", "left_semi")
                  .select("url").distinct()
-                 .join(visited, "url", "left_anti"))
-        found.write.mode("overwrite").parquet(round_path(last + 1))
-        last += 1
-    reached = _read_rounds(spark, state_dir, range(1, last + 1))
+                 .join(visited, "url", "left_anti")
+                 .withColumn("depth", F.lit(last + 1).cast("int")))
+        found.write.parquet(new_attempt(round_path(last + 1)))
+        rounds.append(completed_attempt(spark, round_path(last + 1)))
+    reached = spark.read.parquet(*rounds[1:]) if len(rounds) > 1 else \
+        spark.createDataFrame([], "url string, depth int")
     stored = pages.select("url").distinct().withColumn("_stored", F.lit(True))
     return (reached.join(stored, "url", "left")
-            .select("url", F.col("round").cast("int").alias("depth"),
+            .select("url", F.col("depth").cast("int").alias("depth"),
                     F.coalesce("_stored", F.lit(False)).alias("stored")))

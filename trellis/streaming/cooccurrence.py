@@ -4,8 +4,8 @@ Per-user movie counts are the state: each micro-batch adds its counts
 ``d(u, m)`` as a new delta folder, and the pair counts change by
 ``d(a) * new(b) + old(a) * d(b)`` for every user in the batch, where ``old``
 sums the user's earlier deltas and ``new = old + d``. Only users seen in the
-batch are touched. Both folders of a batch are keyed by its id, so a
-replayed batch overwrites them and nothing is counted twice.
+batch are touched. Both folders of a batch are keyed by its id and written
+at most once, so a replayed batch counts nothing twice.
 """
 
 from __future__ import annotations
@@ -47,15 +47,16 @@ def process_batch(spark: SparkSession, lines: DataFrame, job_dir: str, batch_id:
     ratings, _ = parse_rating_lines(lines)
     delta = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("c"))
     write_batch(delta, deltas, batch_id)
-    delta = read_batches(spark, deltas, [batch_id], _COUNTS).drop("batch")
-    earlier = read_batches(spark, deltas, finished_batches(spark, deltas, before=batch_id), _COUNTS).drop("batch")
+    this = {b: p for b, p in finished_batches(spark, deltas).items() if b == batch_id}
+    delta = read_batches(spark, this, _COUNTS).drop("batch")
+    earlier = read_batches(spark, finished_batches(spark, deltas, before=batch_id), _COUNTS).drop("batch")
     write_batch(pair_increments(delta, earlier), increments, batch_id)
 
 
 def current_pairs(spark: SparkSession, job_dir: str) -> DataFrame:
     """Pair counts over every finished batch."""
     increments = f"{job_dir}/pair_increments"
-    rows = read_batches(spark, increments, finished_batches(spark, increments), _PAIRS)
+    rows = read_batches(spark, finished_batches(spark, increments), _PAIRS)
     total = rows.groupBy("movie_a", "movie_b").agg(F.sum("n").cast("bigint").alias("n"))
     return total.where(F.col("n") > 0)
 

@@ -19,7 +19,7 @@ def stream_distinct_edges(spark: SparkSession, source: str, job_dir: str,
     The running count per edge lives in the streaming state under
     ``job_dir/checkpoint``; each micro-batch writes only the edges it
     changed to ``job_dir/updates/batch=<id>``. A restart resumes from the
-    checkpoint and a replayed batch overwrites its own folder, so no line is
+    checkpoint and a replayed batch is written at most once, so no line is
     counted twice. The current table is the latest update of every edge.
     """
     reader = spark.readStream.schema(LINE_SCHEMA)
@@ -38,5 +38,5 @@ def stream_distinct_edges(spark: SparkSession, source: str, job_dir: str,
 
 def current_edges(spark: SparkSession, updates: str) -> DataFrame:
     """The latest count of every edge over the finished update batches."""
-    rows = read_batches(spark, updates, finished_batches(spark, updates), "src string, dst string, n bigint")
+    rows = read_batches(spark, finished_batches(spark, updates), "src string, dst string, n bigint")
     return last_per_key(rows, ["src", "dst"], ["batch"]).select("src", "dst", "n")
