@@ -96,3 +96,10 @@ def test_hot_user_is_split_without_changing_counts(spark, monkeypatch):
     assert rows_of(R.cooccurrence(ratings)) == expected
     assert len(expected) == 30 * 30
     assert R.recommend(ratings).count() == 30 * 2
+
+
+@pytest.mark.parametrize("stage", ["profiles", "cooccurrence", "weights", "partials"])
+def test_restart_from_every_stage(spark, stage):
+    d = data_dir("sf0.001")
+    got = J.recommendation_stage_restart(spark, d, stopped_after=stage)
+    assert_matches_sql(got, J.MOVIE_RECOMMENDATION_SCORES_SQL, d, ["rating_lines"])
