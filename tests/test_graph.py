@@ -98,3 +98,15 @@ def test_crawl_ignores_unfinished_round_attempt(spark, tmp_path):
     got = L.crawl(spark, scoped, pages, ["http://site.test/"], state)
     assert sorted((r.url, r.depth) for r in got.collect()) == [
         ("http://site.test/a", 1), ("http://site.test/b", 2), ("http://site.test/gone?x=1&y=2", 3)]
+
+
+@pytest.mark.parametrize("stopped_after", [0, 1, 2, 3])
+def test_crawl_resumes_after_any_round(spark, tmp_path, stopped_after):
+    pages = spark.createDataFrame(PAGES, "url string, html string")
+    scoped = L.filter_links(L.extract_links(pages), r"site\.test")
+    state = str(tmp_path / "crawl")
+    L.crawl(spark, scoped, pages, ["http://site.test/"], state, stop_after=stopped_after)
+    got = L.crawl(spark, scoped, pages, ["http://site.test/"], state)
+    assert sorted((r.url, r.depth, r.stored) for r in got.collect()) == [
+        ("http://site.test/a", 1, True), ("http://site.test/b", 2, True),
+        ("http://site.test/gone?x=1&y=2", 3, False)]
