@@ -72,9 +72,9 @@ def rule_votes() -> dict[str, Column]:
         return F.when(F.expr(bad), 0).when(F.expr(good), 1)
 
     return {
-        "repeats": vote("10 * n_repeat_words > n_words", "n_repeat_words = 0 and n_words >= 20"),
+        "repeats": vote("6 * n_repeat_words > n_words", "n_repeat_words = 0 and n_words >= 20"),
         "symbols": vote("10 * n_symbols > n_words", "n_symbols = 0 and n_words > 0"),
-        "lines": vote("5 * n_dup_lines > n_lines", "n_dup_lines = 0 and n_lines >= 2"),
+        "lines": vote("3 * n_dup_lines > n_lines", "n_dup_lines = 0 and n_lines >= 2"),
         "word_length": vote("word_chars < 2 * n_words or word_chars > 15 * n_words", "word_chars between 3 * n_words and 12 * n_words and n_words > 0"),
         "capitals": vote("3 * n_capitals > word_chars", "10 * n_capitals < word_chars"),
     }
@@ -102,7 +102,7 @@ def fit_votes(votes: DataFrame, names: list[str]) -> tuple[float, dict[str, tupl
     keeps rates off 0 and 1.
     """
     patterns = write_table(votes.groupBy(*names).count(), fresh_dir(votes.sparkSession, "vote-patterns")).coalesce(1)
-    prior, against = 0.8, dict.fromkeys(names, (0.4, 0.02))
+    prior, against = 0.8, dict.fromkeys(names, (0.3, 0.003))
     for _ in range(ROUNDS):
         fit = F.col("fit") * F.col("count")
         rates = [((F.sum(F.when(F.col(n) == 0, w)) + 1) / (F.sum(F.when(F.col(n).isNotNull(), w)) + 2)).alias(f"{n}_{i}")
