@@ -9,6 +9,7 @@ posterior probability of being fit reaches one half.
 from __future__ import annotations
 
 from functools import reduce
+from math import prod
 from operator import mul, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,8 @@ from trellis.session import fresh_dir
 from trellis.sources.tables import read_table, write_table
 
 WINDOW = 5
-ROUNDS = 25
+ROUNDS = 100
+FALSE_ALARMS = 0.002
 SYMBOLS = "#*$%&|<>"
 _SPACE = r"[\x20\x09-\x0D]+"
 
@@ -97,24 +99,25 @@ def fit_votes(votes: DataFrame, names: list[str]) -> tuple[float, dict[str, tupl
     """Share of fit texts and the accuracy of each rule on either class, by expectation-maximisation.
 
     Works on the counts of vote patterns, at most 3 to the number of rules
-    however many texts there are. The start says what the rules are for: a vote
-    against a text is likelier for unfit ones. One imagined vote of each kind
-    keeps rates off 0 and 1.
+    however many texts there are. Flaws seldom come together, so agreement alone
+    would not tell which texts are unfit; the rules are known to be precise, and
+    none is taken to vote against more than ``FALSE_ALARMS`` of the fit texts. One
+    imagined vote of each kind keeps rates off 0 and 1.
     """
-    patterns = write_table(votes.groupBy(*names).count(), fresh_dir(votes.sparkSession, "vote-patterns")).coalesce(1)
-    prior, against = 0.8, dict.fromkeys(names, (0.3, 0.003))
+    patterns = [(row[:-1], row[-1]) for row in votes.groupBy(*names).count().collect()]
+    prior, against = 0.8, [(0.3, FALSE_ALARMS)] * len(names)
+
+    def weight(pattern: tuple, fit: int) -> float:
+        return prod((rates[fit] if vote == 0 else 1 - rates[fit] for vote, rates in zip(pattern, against) if vote is not None),
+                    start=prior if fit else 1 - prior)
+
     for _ in range(ROUNDS):
-        fit = F.col("fit") * F.col("count")
-        rates = [((F.sum(F.when(F.col(n) == 0, w)) + 1) / (F.sum(F.when(F.col(n).isNotNull(), w)) + 2)).alias(f"{n}_{i}")
-                 for n in names for i, w in enumerate((F.col("count") - fit, fit))]
-        row = patterns.withColumn("fit", _posterior(names, prior, against)).agg(
-            ((F.sum(fit) + 1) / (F.sum("count") + 2)).alias("prior"), *rates).first()
-        new = {n: tuple(against[n][i] if row[f"{n}_{i}"] is None else row[f"{n}_{i}"] for i in (0, 1)) for n in names}
-        moved = max(abs(new[n][i] - against[n][i]) for n in names for i in (0, 1))
-        prior, against = (prior if row["prior"] is None else row["prior"]), new
-        if moved < 1e-3:
-            break
-    return prior, against
+        fit = [(p, n, n * weight(p, 1) / (weight(p, 1) + weight(p, 0))) for p, n in patterns]
+        prior = (sum(f for _, _, f in fit) + 1) / (sum(n for _, n, _ in fit) + 2)
+        against = [tuple((sum(m for vote, m in votes if vote == 0) + 1) / (sum(m for vote, m in votes if vote is not None) + 2)
+                         for votes in ([(p[i], n - f) for p, n, f in fit], [(p[i], f) for p, _, f in fit])) for i in range(len(names))]
+        against = [(unfit, min(good, FALSE_ALARMS)) for unfit, good in against]
+    return prior, dict(zip(names, against))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
