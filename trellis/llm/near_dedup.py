@@ -138,8 +138,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     first = linkable.groupBy("same").agg(F.min("doc_id").alias("id"))
     index = kept(linkable.join(first.withColumnRenamed("id", "doc_id"), ["same", "doc_id"], "left_semi")
                  .select(F.col("doc_id").alias("id"), F.explode("keys").alias("key")), "signature-index")
-    buckets = kept(index.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last")).filter("head < last")
-                   .select("key", "head"), "signature-buckets")
+    sizes = index.groupBy("key").count().filter("count > 1")
+    members = kept(index.join(sizes, "key"), "bucket-members")
+    shared = members.groupBy("id").agg(F.sum("count").alias("shared"))
+    heads = members.join(shared, "id").groupBy("key").agg(F.max(F.struct("shared", (-F.col("id")).alias("first"))).alias("top"))
+    members = kept(members.join(heads.select("key", (-F.col("top.first")).alias("head")), "key").select("key", "id", "head"), "bucket-heads")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that are similar on their full sets."""
@@ -150,16 +153,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         return kept(pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b").select("a", "b", "one", "two")
                     .mapInArrow(_similar(percent), "a bigint, b bigint"), "similar-pairs")
 
-    links = confirmed(index.join(buckets, "key").filter("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")))
+    tested = members.filter("id <> head").select(F.least("head", "id").alias("a"), F.greatest("head", "id").alias("b"))
+    links = confirmed(tested)
     groups = connected_components(links)
-    named = index.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    members = named.join(buckets, "key")
-    apart = kept(members.join(groups.toDF("head", "main"), "head", "left")
-                 .filter(F.col("component") != F.coalesce("main", "head")).select("key", "id", "component"), "unlinked-members")
-    others = (apart.toDF("key", "b", "apart").join(named, "key").filter("component <> apart and id <> b")
+    named = (members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+             .join(groups.toDF("head", "main"), "head", "left").withColumn("main", F.coalesce("main", "head")))
+    apart = named.filter("component <> main").select("key", F.col("id").alias("b"), F.col("component").alias("apart"))
+    others = (apart.join(named.select("key", "id", "component"), "key").filter("component <> apart")
               .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")))
-    tested = index.join(buckets, "key").select(F.col("head").alias("a"), F.col("id").alias("b"))
-    groups = connected_components(links.unionByName(confirmed(others.join(tested, ["a", "b"], "left_anti"))))
+    groups = connected_components(links.unionByName(confirmed(others.distinct().join(tested.distinct(), ["a", "b"], "left_anti"))))
     return (signed.withColumn("same", F.when(F.col("n_shingles") > 0, F.col("same"))).join(first, "same", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("id", "doc_id")).alias("id"))
             .join(groups, "id", "left").select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id")))
