@@ -19,7 +19,7 @@ from trellis.llm.words import words_of
 from trellis.sources.tables import read_table
 
 WINDOW = 20
-GRAM = 4
+GRAM = 8
 
 
 class SuffixAutomaton:
@@ -76,7 +76,7 @@ class SuffixAutomaton:
 
 def _seen_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows of each segment that an earlier segment of its anchor holds; rows come in order of first occurrence."""
-    for table in whole_anchors(batches, 1):
+    for table in whole_anchors(batches, 1000):
         anchor, automaton, runs = None, None, []
         for own, data in zip(table["anchor"].to_pylist(), table["data"]):
             if own != anchor:

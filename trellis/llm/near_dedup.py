@@ -24,6 +24,8 @@ from trellis.session import fresh_dir
 from trellis.sources.tables import read_table, write_table
 
 CHUNKS, CHUNK = 6, 5
+#: Bytes of shingle sets that are compared with each other at once.
+BLOCK_BYTES = 1 << 21
 _RANDOM = np.random.RandomState(7)
 _FACTORS = _RANDOM.randint(1, 2**62, CHUNKS * CHUNK, dtype=np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _SALTS = _RANDOM.randint(1, 2**62, CHUNKS * CHUNK, dtype=np.int64).astype(np.uint64)
@@ -108,6 +110,39 @@ def _similar(percent: int):
     return run
 
 
+def _block_links(percent: int):
+    """One link for each two components that similar documents of a pair of blocks join."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for one, two in zip(batch.column(0), batch.column(1)):
+                one, two = one.as_py(), two.as_py()
+                sets = [np.frombuffer(d["shingles"], np.uint64) for d in two]
+                joined, sizes = np.concatenate(sets), np.array([len(x) for x in sets])
+                groups, order = np.array([d["component"] for d in two]), np.argsort(joined, kind="stable")
+                owner = np.repeat(np.arange(len(sets)), sizes)[order]  # an inverted index of the block
+                known, bounds = np.unique(joined[order], return_index=True)
+                bounds = np.append(bounds, len(joined))
+                links = {}
+                for doc in one:
+                    others = groups != doc["component"]
+                    if not others.any():
+                        continue
+                    own = np.frombuffer(doc["shingles"], np.uint64)
+                    at = np.searchsorted(known, own).clip(max=len(known) - 1)
+                    at = at[known[at] == own]
+                    counts = bounds[at + 1] - bounds[at]
+                    places = np.repeat(bounds[at] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                    common = np.bincount(owner[places], minlength=len(sets))
+                    for i in np.flatnonzero(others & (100 * common >= percent * (sizes + len(own) - common))):
+                        links[doc["component"], int(groups[i])] = None
+                if links:
+                    a, b = zip(*links)
+                    yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    return run
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by similar sets of word shingles.
 
@@ -156,12 +191,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     tested = members.filter("id <> head").select(F.least("head", "id").alias("a"), F.greatest("head", "id").alias("b"))
     links = confirmed(tested)
     groups = connected_components(links)
-    named = (members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-             .join(groups.toDF("head", "main"), "head", "left").withColumn("main", F.coalesce("main", "head")))
-    apart = named.filter("component <> main").select("key", F.col("id").alias("b"), F.col("component").alias("apart"))
-    others = (apart.join(named.select("key", "id", "component"), "key").filter("component <> apart")
-              .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")))
-    groups = connected_components(links.unionByName(confirmed(others.distinct().join(tested.distinct(), ["a", "b"], "left_anti"))))
+    families = connected_components(tested).toDF("id", "family").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    split = families.groupBy("family").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    open_ids = kept(families.join(split, "family", "left_semi"), "open-families")
+    wanted = spark.sparkContext.broadcast(hash_filter(open_ids, F.col("id")))
+    sets = kept(texts.mapInArrow(_full_sets(shingle, wanted), "id bigint, shingles binary").join(open_ids, "id"), "open-sets")
+    blocks = sets.groupBy("family").agg(F.ceil(F.sum(F.length("shingles")) / BLOCK_BYTES).alias("blocks"))
+    packed = kept(sets.join(blocks, "family").groupBy("family", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
+                  .agg(F.collect_list(F.struct("component", "shingles")).alias("docs")), "set-blocks")
+    pairs = (packed.toDF("family", "i", "one").join(packed.toDF("family", "j", "two"), "family").filter("i <= j").select("one", "two"))
+    late = kept(pairs.repartition(F.xxhash64("one", "two")).mapInArrow(_block_links(percent), "a bigint, b bigint"), "late-links")
+    groups = connected_components(links.unionByName(late))
     return (signed.withColumn("same", F.when(F.col("n_shingles") > 0, F.col("same"))).join(first, "same", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("id", "doc_id")).alias("id"))
             .join(groups, "id", "left").select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id")))

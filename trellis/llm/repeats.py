@@ -93,11 +93,9 @@ def repeated_windows(docs: DataFrame, symbols: Symbols, window: int, gram: int,
 
 
 def whole_anchors(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
-    """Regroup rows sorted by anchor (column 0) so that no anchor is split, at least ``limit`` rows a piece."""
+    """Regroup rows sorted by anchor (column 0) so that no anchor is split, about ``limit`` rows a piece."""
     held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in (b.slice(i, limit) for b in batches for i in range(0, b.num_rows, limit)):
         anchors = batch.column(0).to_numpy()
         last = int(np.searchsorted(anchors, anchors[-1]))
         if sum(b.num_rows for b in held) + last >= limit and (last or held[-1].column(0)[-1] != batch.column(0)[0]):

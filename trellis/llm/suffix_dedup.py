@@ -19,8 +19,8 @@ from trellis.llm.words import byte_sums, span_hashes, text_slices
 from trellis.sources.tables import read_table
 
 WINDOW = 400
-GRAM = 16
-#: Segments sorted together at least; one holds 400 to 785 bytes.
+GRAM = 64
+#: Segments sorted together; one holds 400 to 785 bytes.
 _ROWS = 1000
 
 
