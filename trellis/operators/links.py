@@ -15,10 +15,10 @@ from trellis.sources.files import completed_attempt, new_attempt
 # Comments (to their end, or the end of the page) and script elements.
 HIDDEN_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<script\b[^>]*>.*?(?:</script\s*>|\z)"
 # An ``a`` start tag; quoted attribute values may contain ``>``.
-ANCHOR_TAG = r"""(?i)<a(?:\s(?:[^>"']|"[^"]*"|'[^']*')*)?>"""
+ANCHOR_TAG = r"""(?i)<a(?:\s(?:[^>"']++|"[^"]*+"|'[^']*+')*+)?>"""
 # The raw value of the tag's href attribute, quotes included.
-HREF_VALUE = (r"""(?is)^<a(?:\s+[^\s=>]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]+))?)*?"""
-              r"""\s+href\s*=\s*("[^"]*"|'[^']*'|[^\s>"']*)""")
+HREF_VALUE = (r"""(?is)^<a(?>\s+(?!href[\s=>])[^\s=>]++(?>\s*+=\s*+(?>"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+))?+)*+"""
+              r"""\s+href\s*+=\s*+("[^"]*+"|'[^']*+'|(?:[^\s>"'][^\s>]*+)?)""")
 # Character references decoded in hrefs, in decoding order (``&amp;`` last).
 CHARACTER_REFERENCES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
                         ("&apos;", "'"), ("&amp;", "&")]

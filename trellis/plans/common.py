@@ -13,7 +13,7 @@ from trellis.sources.tables import read_table, spread, write_table
 RAW_TEXT_TABLES = ("rating_lines", "link_lines", "web_pages", "sentences")
 
 # Places kept when a job hands back floating-point results for comparison.
-RESULT_PLACES = 6
+RESULT_PLACES = 12
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

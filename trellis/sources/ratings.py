@@ -22,14 +22,13 @@ def rating_line_fields(lines: DataFrame, line_col: str = "line", line_no_col: st
     body = F.regexp_replace(F.btrim(F.col(line_col), F.lit(WHITE_SPACE)), r",+$", "")
     parts = lines.select(F.col(line_no_col).alias("line_no"), F.col(line_col).alias("line"),
                          F.split(body, ",", -1).alias("_f"))
-    user = F.trim(F.get(F.col("_f"), 0))
-    movie = F.trim(F.get(F.col("_f"), 1))
-    rating = F.trim(F.get(F.col("_f"), 2))
+    user, movie, rating = (F.btrim(F.get(F.col("_f"), i), F.lit(WHITE_SPACE)) for i in range(3))
+    value = rating.try_cast("double")
     typed = parts.select(
         "line_no", "line",
         F.when(user.rlike(INTEGER_TEXT), user.try_cast("bigint")).alias("user_id"),
         F.when(movie != F.lit(""), movie).alias("movie_id"),
-        F.when(rating.rlike(DECIMAL_TEXT), rating.try_cast("double")).alias("rating"),
+        F.when(rating.rlike(DECIMAL_TEXT) & (F.abs(value) < float("inf")), value).alias("rating"),
         (F.size("_f") == F.lit(3)).alias("_three"))
     ok = F.coalesce(F.col("_three") & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
                     & F.col("rating").isNotNull(), F.lit(False))
