@@ -84,9 +84,11 @@ def repeated_windows(docs: DataFrame, symbols: Symbols, window: int, gram: int,
                  .filter(place == F.col("first")).select("anchor", "content", "windows", "data", "first"))
     resolved = (different.repartition("anchor").sortWithinPartitions("anchor", "first").drop("first")
                 .mapInArrow(resolver, f"anchor bigint, content bigint, runs {RUNS}"))
+    # one row per different segment, written so that a segment with very many copies meets it in a single join that Spark can split
+    decided = write_table(merged.filter("mixed or copies > 1").join(resolved, ["anchor", "content"], "left"), fresh_dir(spark, "repeated-segments"))
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("from"), F.col("windows").alias("to")))
     everywhere = place != F.col("first") if keep_first else F.col("copies") > 1
-    return (segments.drop("data").join(merged.filter("mixed or copies > 1"), ["anchor", "content"]).join(resolved, ["anchor", "content"], "left")
+    return (segments.drop("data").join(decided, ["anchor", "content"])
             .select("doc_id", "start", F.explode(F.when(everywhere, whole).otherwise(F.col("runs"))).alias("run"))
             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(
                 (F.col("start") + F.col("run.from")).alias("from"), (F.col("start") + F.col("run.to")).alias("to")))).alias("runs")))
