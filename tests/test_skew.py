@@ -21,6 +21,8 @@ def test_salted_join_equals_plain_join(spark):
         assert rows_of(got) == rows_of(want)
 
 
-def test_hot_key_list_is_bounded(spark):
-    sizes = spark.createDataFrame([(i, 100 + i) for i in range(30)], "k int, n long")
-    assert hot_key_salts(sizes, ["k"], "n", rows_per_task=10, max_hot_keys=5).count() == 5
+def test_every_hot_key_is_split(spark):
+    sizes = spark.range(12000).select(F.col("id").alias("k"), (F.col("id") + 11).alias("n"))
+    salts = hot_key_salts(sizes, ["k"], "n", rows_per_task=10)
+    assert salts.count() == 12000
+    assert salts.agg(F.min("_salts")).first()[0] == 2

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql, data_dir
@@ -80,6 +81,26 @@ def _planted(spark, n=400):
     return _xy(spark, x, y)
 
 
+def test_first_trees_of_a_forest_score_every_size(spark):
+    df = _planted(spark).withColumn("vec", array_to_vector("features")).withColumn("fold", F.col("subject_id") % 4)
+    held = F.col("fold") == 0
+    model = J._tree("random_forest", numTrees=12).fit(df.where(~held))
+    scores = J.forest_size_scores(model, df, (4, 12), held)
+    assert set(scores) == {(h, n) for h in (True, False) for n in (4, 12)}
+    assert scores[True, 12] == pytest.approx(J._r2(model.transform(df.where(held))))
+    assert scores[False, 12] == pytest.approx(J._r2(model.transform(df.where(~held))))
+    assert 0.6 < scores[True, 4] < scores[False, 4]
+
+
+def test_forest_grid_search_scores_every_point(spark):
+    rows = J.forest_grid_search(spark, data_dir("sf0.001"), trees=(4, 8), features=(3, 5), folds=2).collect()
+    assert {(r.num_trees, r.max_features) for r in rows} == {(4, 3), (4, 5), (8, 3), (8, 5)}
+    (best,) = [r for r in rows if r.best]
+    assert best.cv_r2 == max(r.cv_r2 for r in rows)
+    assert all(r.train_r2 > r.cv_r2 for r in rows)
+    assert all(r.validation_r2 is None and r.test_r2 is None for r in rows if r is not best)
+
+
 def test_f_scores_find_planted_features(spark):
     scores = M.f_scores(M.moments(_planted(spark))[None])
     top = sorted(range(5), key=lambda i: -scores[i])[:2]

@@ -87,7 +87,11 @@ def crawl(spark: SparkSession, links: DataFrame, pages: DataFrame, seeds: list[s
         spark.createDataFrame([(s, 0) for s in dict.fromkeys(seeds)], "url string, depth int") \
             .write.parquet(new_attempt(round_path(0)))
         rounds.append(completed_attempt(spark, round_path(0)))
-    edges = links.select(F.col("url").alias("_from"), F.col("href").alias("url")).distinct()
+    # Pages are parsed once per crawl: every round and every restart reads the written links.
+    if completed_attempt(spark, f"{state_dir}/links") is None:
+        links.select(F.col("url").alias("_from"), F.col("href").alias("url")).distinct() \
+            .write.parquet(new_attempt(f"{state_dir}/links"))
+    edges = spark.read.parquet(completed_attempt(spark, f"{state_dir}/links"))
     while True:
         last = len(rounds) - 1
         frontier = spark.read.parquet(rounds[last])

@@ -2,11 +2,9 @@
 
 A key that holds a large share of one side would otherwise land in a single
 task, and a join that fans out (pairs within a user, ratings times matrix
-columns) multiplies that task's work. Here the largest keys are found with a
-bounded top-k over per-key sizes, and each hot key's rows on the big side
-are spread over several salt values while the other side is copied to each
-of them. Keys outside the top-k each hold at most 1/``max_hot_keys`` of the
-side's rows, so the broadcast list and the unsplit keys are both bounded.
+columns) multiplies that task's work. Here every key above a given size is
+listed with the number of parts it needs; its rows on the big side are spread
+over that many salt values, and the other side is copied to each of them.
 """
 
 from __future__ import annotations
@@ -16,19 +14,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of hot keys tracked; also the size bound of the broadcast list.
-MAX_HOT_KEYS = 10000
+from trellis.session import fresh_dir
+from trellis.sources.tables import write_table
 
 
-def hot_key_salts(sizes: DataFrame, keys: Sequence[str], size_col: str, rows_per_task: int,
-                  max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys whose size exceeds ``rows_per_task``, with the number of salts each needs.
+def hot_key_salts(sizes: DataFrame, keys: Sequence[str], size_col: str, rows_per_task: int) -> DataFrame:
+    """Every key whose size exceeds ``rows_per_task``, with the number of salts it needs.
 
-    At most ``max_hot_keys`` rows, taken from the largest keys.
+    The list is written, so the joins that use it know its size and Spark
+    picks their strategy from that.
     """
-    top = (sizes.where(F.col(size_col) > F.lit(rows_per_task))
-           .orderBy(F.col(size_col).desc(), *keys).limit(max_hot_keys))
-    return top.select(*keys, F.ceil(F.col(size_col) / F.lit(rows_per_task)).cast("int").alias("_salts"))
+    hot = sizes.where(F.col(size_col) > F.lit(rows_per_task)).select(
+        *keys, F.ceil(F.col(size_col) / F.lit(rows_per_task)).cast("int").alias("_salts"))
+    return write_table(hot, fresh_dir(sizes.sparkSession, "hot-keys"))
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], salts: DataFrame,
@@ -39,12 +37,11 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], salts: Da
     ``big`` whose hash spreads a hot key's rows over its salts.
     """
     keys = list(keys)
-    s = F.broadcast(salts)
     n = F.coalesce(F.col("_salts"), F.lit(1))
-    b = (big.join(s, keys, "left")
+    b = (big.join(salts, keys, "left")
          .withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), n).cast("int"))
          .drop("_salts"))
-    sm = (small.join(s, keys, "left")
+    sm = (small.join(salts, keys, "left")
           .withColumn("_salt", F.explode(F.sequence(F.lit(0), n - F.lit(1))))
           .drop("_salts"))
     return b.join(sm, keys + ["_salt"], how).drop("_salt")

@@ -102,6 +102,13 @@ def mortality_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_results(P.outcome_rate(build_mortality_cohort(spark, data_dir), "age_band", OUTCOME))
 
 
+def mortality_by_comorbidity_and_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty-day mortality rate of each comorbidity class within each adult age band."""
+    rates = build_mortality_cohort(spark, data_dir).groupBy("age_band", "disease").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(OUTCOME).cast("bigint").alias("deaths"))
+    return round_results(rates.withColumn("rate", F.col("deaths") / F.col("n")))
+
+
 def stay_length_quartiles_by_care_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and range of stay length per first care unit over all stays."""
     (stays,) = tables(spark, data_dir, "icustays")
@@ -274,6 +281,11 @@ SELECT age_band, count(*) AS n, CAST(sum({OUTCOME}) AS BIGINT) AS n_events,
 FROM ({MORTALITY_COHORT_SQL}) GROUP BY age_band
 """
 
+MORTALITY_BY_COMORBIDITY_AND_AGE_BAND_SQL = f"""
+SELECT age_band, disease, count(*) AS n, CAST(sum({OUTCOME}) AS BIGINT) AS deaths, sum({OUTCOME}) / count(*) AS rate
+FROM ({MORTALITY_COHORT_SQL}) GROUP BY age_band, disease
+"""
+
 STAY_LENGTH_QUARTILES_BY_CARE_UNIT_SQL = """
 SELECT first_careunit, count(*) AS n, round(quantile_cont(los, 0.25), 6) AS q1,
   round(quantile_cont(los, 0.5), 6) AS median, round(quantile_cont(los, 0.75), 6) AS q3,

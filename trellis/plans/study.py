@@ -27,9 +27,8 @@ K_BEST = 2
 # Least absolute lasso weight for a feature to stay selected.
 SELECTION_THRESHOLD = 1e-5
 SEED = 42
-# Depth limits: Spark trees are depth-limited (at most 30); forests are kept shallower for cost.
+# The deepest trees that Spark ML grows.
 TREE_DEPTH = 30
-FOREST_DEPTH = 12
 FOREST_TREES = 100
 BOOSTING_ROUNDS = 100
 BOOSTING_DEPTH = 3
@@ -132,7 +131,7 @@ def _tree(kind: str, **kw):
     if kind == "decision_tree":
         return DecisionTreeRegressor(featuresCol="vec", labelCol="label", maxDepth=TREE_DEPTH, seed=SEED, **kw)
     if kind == "random_forest":
-        params = dict(numTrees=FOREST_TREES, featureSubsetStrategy="all", maxDepth=FOREST_DEPTH)
+        params = dict(numTrees=FOREST_TREES, featureSubsetStrategy="all", maxDepth=TREE_DEPTH)
         params.update(kw)
         return RandomForestRegressor(featuresCol="vec", labelCol="label", seed=SEED, **params)
     if kind == "gradient_boosting":
@@ -245,14 +244,43 @@ def cross_validated_r2(spark: SparkSession, data_dir: str, folds: int = FOLDS,
     return round_results(spark.createDataFrame(rows, "fold int, n_train bigint, n_test bigint, r2 double"))
 
 
+def _r2_by(scored: DataFrame, *keys: str) -> list:
+    """R squared of ``prediction`` for each group of rows; null where the labels are all alike."""
+    y, p = F.col("label"), F.col("prediction")
+    sums = scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum((y - p) ** 2).alias("sse"),
+                                     F.sum(y).alias("sy"), F.sum(y * y).alias("syy"))
+    spread = F.col("syy") - F.col("sy") ** 2 / F.col("n")
+    return sums.select(*keys, F.when(spread > 0, F.lit(1.0) - F.col("sse") / spread).alias("r2")).collect()
+
+
+def forest_size_scores(model, rows: DataFrame, sizes, held) -> dict:
+    """R squared of the forests made of a model's first trees, by (held, size).
+
+    The trees of a forest are independent of each other, so its first n are a
+    forest of n trees, and one fit scores every size. ``held`` is a boolean
+    column that separates held-out rows from those fitted on.
+    """
+    trees = model.trees
+    for i, tree in enumerate(trees):
+        rows = tree.setFeaturesCol("vec").setPredictionCol(f"tree_{i}").transform(rows)
+    votes = rows.select("label", held.alias("held"), F.array(*[f"tree_{i}" for i in range(len(trees))]).alias("votes"))
+    first = F.aggregate(F.slice("votes", F.lit(1), F.col("size")), F.lit(0.0), lambda total, vote: total + vote)
+    scored = votes.withColumn("size", F.explode(F.array(*[F.lit(n) for n in sizes]))) \
+        .select("label", "held", "size", (first / F.col("size")).alias("prediction"))
+    return {(r.held, r.size): r.r2 for r in _r2_by(scored, "held", "size")}
+
+
 def forest_grid_search(spark: SparkSession, data_dir: str, trees=GRID_TREES, features=GRID_FEATURES,
                        folds: int = FOLDS) -> DataFrame:
     """Cross-validated grid over forest size and features per split; best refitted and scored.
 
-    One row per grid point with its mean cross-validated R squared over the
-    non-empty folds of the training rows; the best point also carries the
-    validation and test R squared of its forest refitted on all training
-    rows. Fits run side by side as independent Spark jobs.
+    One row per grid point with its mean R squared over the non-empty folds
+    of the training rows, on the rows held out (``cv_r2``) and on those fitted
+    on (``train_r2``). The best point also carries the validation R squared of
+    its forest refitted on all training rows, and the test R squared after
+    another refit on all rows but the test rows. The largest forest is fitted
+    once per feature count and fold and scores all sizes; fits run side by
+    side as independent Spark jobs.
     """
     table = FE.assign_split(build_model_table(spark, data_dir))
     fit_rows = table.where(F.col("split") == F.lit("train"))
@@ -267,22 +295,25 @@ def forest_grid_search(spark: SparkSession, data_dir: str, trees=GRID_TREES, fea
         return _tree("random_forest", numTrees=nt, featureSubsetStrategy=str(min(k, n_features)))
 
     def run(job):
-        (nt, k), f = job
-        model = forest(nt, k).fit(train.where(F.col("fold") != f))
-        return _r2(model.transform(train.where(F.col("fold") == f)))
+        k, f = job
+        model = forest(max(trees), k).fit(train.where(F.col("fold") != f))
+        return forest_size_scores(model, train, trees, F.col("fold") == f)
 
-    jobs = [(g, f) for g in grid for f in fold_ids if len(fold_ids) > 1]
+    jobs = [(k, f) for k in features for f in fold_ids if len(fold_ids) > 1]
     with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
         scores = dict(zip(jobs, pool.map(run, jobs)))
-    cv = {g: _mean([scores.get((g, f)) for f in fold_ids]) for g in grid}
+
+    def over_folds(held: bool) -> dict:
+        return {(nt, k): _mean([scores[k, f].get((held, nt)) for f in fold_ids if (k, f) in scores]) for nt, k in grid}
+
+    cv, fitted = over_folds(True), over_folds(False)
     best = max(grid, key=lambda g: (cv[g] if cv[g] is not None else -np.inf, -g[0], -g[1]))
-    refit = forest(*best).fit(train)
-    val_r2 = _r2(refit.transform(vec.where(F.col("split") == F.lit("validation"))))
-    test_r2 = _r2(refit.transform(vec.where(F.col("split") == F.lit("test"))))
+    val_r2 = _r2(forest(*best).fit(train).transform(vec.where(F.col("split") == F.lit("validation"))))
+    test_r2 = _r2(forest(*best).fit(vec.where(F.col("split") != F.lit("test")))
+                  .transform(vec.where(F.col("split") == F.lit("test"))))
     train.unpersist()
-    rows = [(nt, k, cv[(nt, k)], (nt, k) == best, val_r2 if (nt, k) == best else None,
-             test_r2 if (nt, k) == best else None) for nt, k in grid]
-    return round_results(spark.createDataFrame(rows, "num_trees int, max_features int, cv_r2 double, "
+    rows = [(*g, cv[g], fitted[g], g == best, val_r2 if g == best else None, test_r2 if g == best else None) for g in grid]
+    return round_results(spark.createDataFrame(rows, "num_trees int, max_features int, cv_r2 double, train_r2 double, "
                                                "best boolean, validation_r2 double, test_r2 double"))
 
 
@@ -323,12 +354,7 @@ def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = PE
     allv = base
     for v in variants:
         allv = allv.unionByName(v)
-    scored = model.transform(vectors(allv))
-    y, p = F.col("label"), F.col("prediction")
-    sums = scored.groupBy("feature", "repeat").agg(F.count(F.lit(1)).alias("n"), F.sum((y - p) ** 2).alias("sse"),
-                                                  F.sum(y).alias("sy"), F.sum(y * y).alias("syy"))
-    r2 = F.lit(1.0) - F.col("sse") / (F.col("syy") - F.col("sy") ** 2 / F.col("n"))
-    results = sums.select("feature", "repeat", r2.alias("r2")).collect()
+    results = _r2_by(model.transform(vectors(allv)), "feature", "repeat")
     train.unpersist()
     baseline = next(r.r2 for r in results if r.feature is None)
     drops = {}
