@@ -41,7 +41,7 @@ class WordTokenizer:
     ``_CACHED_WORDS`` words.
     """
 
-    _MARK = "\x01"
+    _MARK = b"\x01"
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -53,42 +53,42 @@ class WordTokenizer:
         self._clear()
 
     def _clear(self) -> None:
-        self.hashes, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.bounds, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.starts = self.counts = np.zeros(0, np.int64)
 
-    def _encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _encode(self, text: bytes) -> np.ndarray:
+        (encoding,) = self.tokenizer.encode_batch_fast([text.decode("utf-8", "replace")], add_special_tokens=False)
+        return np.array(encoding.ids, np.int32)
 
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
-        """Encode new words in one text, with a mark of its own after each."""
-        texts = [w.decode("utf-8", "replace") for w in words]
-        plain = [t if self._MARK not in t else "" for t in texts]
-        ids = np.array(self._encode(f" {self._MARK} ".join(plain) + f" {self._MARK}"), np.int32)
+        """Encode new words in one text, with a mark of its own after each; ``hashes`` are sorted."""
+        odd = [i for i, word in enumerate(words) if self._MARK in word]
+        parts = [self._encode(words[i]) for i in odd]
+        for i in odd:
+            words[i] = b""
+        ids = self._encode(b" \x01 ".join(words) + b" \x01")
         ends = np.flatnonzero(ids == self.mark)
-        parts = np.split(np.delete(ids, ends), ends[:-1] - np.arange(len(ends) - 1))
-        for i, text in enumerate(texts):
-            if self._MARK in text:
-                parts[i] = np.array(self._encode(text), np.int32)
-        if len(self.hashes) > _CACHED_WORDS:
-            self._clear()
-        rows = np.arange(len(words)) + len(self.bounds) - 1
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(p) for p in parts])])
-        self.ids = np.concatenate([self.ids, *parts])
-        order = np.argsort(merged := np.concatenate([self.hashes, hashes]), kind="stable")
-        self.hashes, self.rows = merged[order], np.concatenate([self.rows, rows])[order]
+        counts = np.diff(ends, prepend=-1) - 1
+        starts = ends - counts
+        if odd:
+            counts[odd] = [len(p) for p in parts]
+            starts[odd] = len(ids) + np.cumsum(counts[odd]) - counts[odd]
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.counts = np.insert(self.hashes, at, hashes), np.insert(self.counts, at, counts)
+        self.starts = np.insert(self.starts, at, starts + len(self.ids))
+        self.ids = np.concatenate([self.ids, ids, *parts])
 
     def encode(self, words: Words) -> list[np.ndarray]:
         """Ids of each document of the slice, with ``END`` after the last."""
+        if len(self.hashes) > _CACHED_WORDS:
+            self._clear()
         hashes, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
-        new = ~np.isin(hashes, self.hashes, assume_unique=True)
+        new = np.searchsorted(self.hashes, hashes, "right") == np.searchsorted(self.hashes, hashes)
         if new.any():
-            if len(self.hashes) > _CACHED_WORDS:
-                self._clear()
-                new[:] = True
-            data = words.data.tobytes()
-            self._learn(hashes[new], [data[words.starts[i]: words.ends[i]] for i in first[new]])
-        rows = self.rows[np.searchsorted(self.hashes, hashes)][place]
-        starts, counts = self.bounds[rows], self.bounds[rows + 1] - self.bounds[rows]
+            data, first = words.data.tobytes(), first[new]
+            self._learn(hashes[new], [data[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())])
+        at = np.searchsorted(self.hashes, hashes)[place]
+        starts, counts = self.starts[at], self.counts[at]
         ends = np.concatenate([[0], np.cumsum(counts)])
         ids = self.ids[np.repeat(starts - ends[:-1], counts) + np.arange(ends[-1])]
         borders = ends[words.offsets]
