@@ -111,12 +111,13 @@ class Neighbours:
     def __init__(self, terms: list[np.ndarray]):
         counts = np.array([len(t) for t in terms])
         self.size = n = len(terms)
-        keys = np.concatenate([*terms, np.zeros(0, np.uint64)])
-        vocabulary, term = np.unique(keys, return_inverse=True)
-        pairs, frequency = np.unique(term.astype(np.int64) * n + np.repeat(np.arange(n), counts), return_counts=True)
-        self.docs, term = pairs % n, pairs // n
-        self.bounds = np.searchsorted(term, np.arange(len(vocabulary) + 1))
+        # a term's hash and its document in one number, so that a plain sort groups both; a shard has fewer than 2**24 documents
+        keys = np.concatenate([*terms, np.zeros(0, np.uint64)]) >> np.uint64(24) << np.uint64(24)
+        pairs, frequency = np.unique(keys | np.repeat(np.arange(n, dtype=np.uint64), counts), return_counts=True)
+        self.docs, hashes = (pairs & np.uint64((1 << 24) - 1)).astype(np.int64), pairs >> np.uint64(24)
+        self.bounds = np.append(np.flatnonzero(np.diff(hashes, prepend=~hashes[:1])), len(pairs))
         spread = np.diff(self.bounds)
+        term = np.repeat(np.arange(len(spread)), spread)
         idf = np.log1p((n - spread + 0.5) / (spread + 0.5))
         length = 1 - _LENGTH_SHARE + _LENGTH_SHARE * counts / max(1.0, counts.mean())
         self.weights = idf[term] * frequency * (_SATURATION + 1) / (frequency + _SATURATION * length[self.docs])
