@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from trellis.llm.words import SPACED, Words, words_of
+from trellis.llm.words import SPACED, Words, mix, words_of
 from trellis.sources.tables import read_table
 
 WINDOW = 4096
@@ -112,7 +112,7 @@ class Neighbours:
         counts = np.array([len(t) for t in terms])
         self.size = n = len(terms)
         # a term's hash and its document in one number, so that a plain sort groups both; a shard has fewer than 2**24 documents
-        keys = np.concatenate([*terms, np.zeros(0, np.uint64)]) >> np.uint64(24) << np.uint64(24)
+        keys = mix(np.concatenate([*terms, np.zeros(0, np.uint64)])) >> np.uint64(24) << np.uint64(24)
         pairs, frequency = np.unique(keys | np.repeat(np.arange(n, dtype=np.uint64), counts), return_counts=True)
         self.docs, hashes = (pairs & np.uint64((1 << 24) - 1)).astype(np.int64), pairs >> np.uint64(24)
         self.bounds = np.append(np.flatnonzero(np.diff(hashes, prepend=~hashes[:1])), len(pairs))
