@@ -3,8 +3,11 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
-from trellis.llm.quality_rules import judge_quality
+from pyspark.sql import functions as F
+
+from trellis.llm.quality_rules import _posterior, fit_votes, judge_quality
 
 
 def measures(text):
@@ -34,5 +37,17 @@ def test_measures_and_verdicts(spark):
     assert all(got[first + i].kept for i in range(120)) and not any(got[first + 120 + i].kept for i in range(12))
 
 
+def test_a_rule_that_flags_many_good_texts_is_not_believed(spark):
+    names = list("abcde")
+    # invented votes: 5 % of the texts have two flaws each, and rule b alone is against a third of all
+    counts = [tuple(int(n not in pair) for n in names) + (500,) for pair in combinations(names, 2)]
+    counts += [(1, 0, 1, 1, 1, 33000), (1, 1, 1, 1, 1, 62000)]
+    patterns = spark.createDataFrame(counts, [*names, "n"])
+    prior, against = fit_votes(patterns.select(*names, F.explode(F.sequence(F.lit(1), "n"))), names)
+    judged = patterns.withColumn("fit", _posterior(names, prior, against)).collect()
+    assert against["b"][1] > 0.3
+    assert all((r.fit >= 0.5) == (r.n > 500) for r in judged)
+
+
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -20,7 +20,8 @@ from trellis.sources.tables import read_table, write_table
 
 WINDOW = 5
 ROUNDS = 100
-FALSE_ALARMS = 0.002
+#: How often a rule is thought to vote against fit texts, and how many votes on fit texts that belief is worth.
+FALSE_ALARMS, BELIEF = 0.002, 1000
 SYMBOLS = "#*$%&|<>"
 _SPACE = r"[\x20\x09-\x0D]+"
 
@@ -100,9 +101,10 @@ def fit_votes(votes: DataFrame, names: list[str]) -> tuple[float, dict[str, tupl
 
     Works on the counts of vote patterns, at most 3 to the number of rules
     however many texts there are. Flaws seldom come together, so agreement alone
-    would not tell which texts are unfit; the rules are known to be precise, and
-    none is taken to vote against more than ``FALSE_ALARMS`` of the fit texts. One
-    imagined vote of each kind keeps rates off 0 and 1.
+    would not tell which texts are unfit. The rules are thought to be precise:
+    each starts with ``BELIEF`` imagined votes on fit texts, ``FALSE_ALARMS`` of
+    them against, which the votes on many texts outweigh. One imagined vote of
+    each kind keeps the rates on unfit texts off 0 and 1.
     """
     patterns = [(row[:-1], row[-1]) for row in votes.groupBy(*names).count().collect()]
     prior, against = 0.8, [(0.3, FALSE_ALARMS)] * len(names)
@@ -114,9 +116,9 @@ def fit_votes(votes: DataFrame, names: list[str]) -> tuple[float, dict[str, tupl
     for _ in range(ROUNDS):
         fit = [(p, n, n * weight(p, 1) / (weight(p, 1) + weight(p, 0))) for p, n in patterns]
         prior = (sum(f for _, _, f in fit) + 1) / (sum(n for _, n, _ in fit) + 2)
-        against = [tuple((sum(m for vote, m in votes if vote == 0) + 1) / (sum(m for vote, m in votes if vote is not None) + 2)
-                         for votes in ([(p[i], n - f) for p, n, f in fit], [(p[i], f) for p, _, f in fit])) for i in range(len(names))]
-        against = [(unfit, min(good, FALSE_ALARMS)) for unfit, good in against]
+        against = [tuple((sum(m for vote, m in votes if vote == 0) + no) / (sum(m for vote, m in votes if vote is not None) + total)
+                         for votes, no, total in (([(p[i], n - f) for p, n, f in fit], 1, 2),
+                                                  ([(p[i], f) for p, _, f in fit], FALSE_ALARMS * BELIEF, BELIEF))) for i in range(len(names))]
     return prior, dict(zip(names, against))
 
 
