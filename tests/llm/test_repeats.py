@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 
+from trellis.llm import automaton_dedup, repeats, suffix_dedup
 from trellis.llm.automaton_dedup import SuffixAutomaton, documents_without_old_passages
 from trellis.llm.suffix_dedup import documents_without_repeats, suffix_order
 
@@ -76,6 +77,27 @@ def test_invented_and_given_documents(spark, tmp_path):
     assert {r[0]: tuple(r)[1:] for r in documents_without_old_passages(spark, str(tmp_path)).collect()} == by_words(pairs)
 
 
+def test_a_common_passage_is_not_resolved_in_one_task(spark, tmp_path, monkeypatch):
+    def bounded(resolver):
+        def run(batches):
+            batches = list(batches)
+            seen = Counter(a for b in batches for a in b.column(0).to_pylist())
+            assert max(seen.values(), default=0) <= 5
+            yield from resolver(iter(batches))
+        return run
+
+    monkeypatch.setattr(repeats, "LARGEST_GROUP", 5)
+    monkeypatch.setattr(automaton_dedup, "_seen_before", bounded(automaton_dedup._seen_before))
+    monkeypatch.setattr(suffix_dedup, "_shared", bounded(suffix_dedup._shared))
+    rng = random.Random(3)
+    fresh = lambda n: " ".join(f"w{rng.randint(0, 3000)}é" for _ in range(n))
+    passage, other = fresh(120), fresh(120)
+    pairs = [(i * 7 % 101, f"{fresh(rng.randint(0, 30))} {passage if i % 9 else other} {fresh(rng.randint(0, 3))} {fresh(30)}") for i in range(60)]
+    spark.createDataFrame(pairs, "doc_id long, text string").repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r[0]: tuple(r)[1:] for r in documents_without_repeats(spark, str(tmp_path)).collect()} == by_bytes(pairs)
+    assert {r[0]: tuple(r)[1:] for r in documents_without_old_passages(spark, str(tmp_path)).collect()} == by_words(pairs)
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert documents_without_repeats(spark, str(tmp_path)).count() == 0

@@ -4,7 +4,9 @@ A window's anchor is the k-gram with the least hash inside it, so equal windows
 have equal anchors wherever they stand. Neighbouring windows with one anchor form
 a segment. Only segments whose anchor occurs again anywhere are shuffled, grouped
 by anchor; equal segments are merged there, and a resolver compares the different
-ones of an anchor symbol by symbol.
+ones of an anchor symbol by symbol. A very common passage has a different segment
+for each context it stands in, too many for one task; the windows of such an anchor
+are spread over all tasks by their hashes and counted there.
 """
 
 from __future__ import annotations
@@ -26,13 +28,22 @@ Symbols = Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray]]]
 #: Yields, for each segment of one anchor, runs [from, to) of windows that other segments hold too.
 Resolver = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+#: Different segments of one anchor that are compared in one task.
+LARGEST_GROUP = 2000
+#: Segments whose windows are hashed at once.
+_SLICE = 500
+
 RUNS = "array<struct<from: bigint, to: bigint>>"
 
 
+def _content_sums(values: np.ndarray):
+    codes = values.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1)
+    return prefix_sums(codes ^ (codes >> np.uint64(29)), _WORD_POWERS)
+
+
 def _segments(values: np.ndarray, offsets: np.ndarray, window: int, gram: int):
     """Start, number of windows, anchor hash and content hash of each segment."""
-    codes = values.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1)
-    sums, inverse = prefix_sums(codes ^ (codes >> np.uint64(29)), _WORD_POWERS)
+    sums, inverse = _content_sums(values)
     at = np.arange(max(0, len(values) - gram + 1))
     grams = span_hashes(sums, at, at + gram, inverse)
     low = np.uint64((1 << max(1, len(values).bit_length())) - 1)
@@ -45,6 +56,50 @@ def _segments(values: np.ndarray, offsets: np.ndarray, window: int, gram: int):
     return starts, counts, grams[anchors[starts]], span_hashes(sums, starts, starts + counts + window - 1, inverse)
 
 
+def _windows(window: int):
+    """A row for each window of each segment, with its hash and its place in the segment and in the document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(i, _SLICE) for b in batches for i in range(0, b.num_rows, _SLICE)):
+            anchor, content, windows, data, doc_id, start = batch.columns
+            counts = windows.to_numpy()
+            sizes, joined = counts + window - 1, b"".join(data.to_pylist())
+            values = np.frombuffer(joined, f"u{len(joined) // int(sizes.sum())}")
+            owner = np.repeat(np.arange(len(counts)), counts)
+            at = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+            sums, inverse = _content_sums(values)
+            begin = (np.cumsum(sizes) - sizes)[owner] + at
+            yield pa.RecordBatch.from_arrays(
+                [anchor.take(pa.array(owner)), content.take(pa.array(owner)), pa.array(at), pa.array(longs(span_hashes(
+                    sums, begin, begin + window, inverse))), doc_id.take(pa.array(owner)), pa.array(start.to_numpy()[owner] + at)],
+                names=["anchor", "content", "at", "hash", "doc_id", "start"])
+
+    return run
+
+
+def _joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lists of windows as runs."""
+    for batch in batches:
+        runs = [runs_of(np.bincount(x) > 0) for x in batch.column(2).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(runs, pa.list_(pa.struct(
+            [("from", pa.int64()), ("to", pa.int64())])))], names=["anchor", "content", "runs"])
+
+
+def _resolved_by_window(different: DataFrame, window: int, keep_first: bool) -> DataFrame:
+    """What a resolver returns, with no group of an anchor's segments in one task."""
+    kind, place = different.schema["first"].dataType["doc_id"].dataType.simpleString(), F.struct("doc_id", "start")
+    windows = different.select("anchor", "content", "windows", "data", "first.doc_id", "first.start").mapInArrow(
+        _windows(window), f"anchor bigint, content bigint, at bigint, hash bigint, doc_id {kind}, start bigint")
+    # written, so that Spark can split the join where one window stands in very many segments
+    known = write_table(windows.groupBy("anchor", "hash").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+                        .filter("copies > 1"), fresh_dir(different.sparkSession, "repeated-windows"))
+    repeated = windows.join(known, ["anchor", "hash"])
+    if keep_first:
+        repeated = repeated.filter(place != F.col("first"))
+    return repeated.groupBy("anchor", "content").agg(F.collect_list("at").alias("at")).mapInArrow(
+        _joined_runs, f"anchor bigint, content bigint, runs {RUNS}")
+
+
 def repeated_windows(docs: DataFrame, symbols: Symbols, window: int, gram: int, resolver: Resolver, keep_first: bool) -> DataFrame:
     """Return (doc_id, runs): runs [from, to) of starts of repeated windows, for documents that have any.
 
@@ -78,14 +133,19 @@ def repeated_windows(docs: DataFrame, symbols: Symbols, window: int, gram: int,
         cut, f"doc_id {kind}, start bigint, windows bigint, anchor bigint, content bigint, data binary"), fresh_dir(spark, "segments"))
     place = F.struct("doc_id", "start")
     merged = segments.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    several = merged.groupBy("anchor").count().filter("count > 1").select("anchor")
-    merged = write_table(merged.join(several.withColumn("mixed", F.lit(True)), "anchor", "left"), fresh_dir(spark, "merged-segments"))
-    different = (segments.join(merged.filter("mixed").select("anchor", "content", "first"), ["anchor", "content"])
-                 .filter(place == F.col("first")).select("anchor", "content", "windows", "data", "first"))
-    resolved = (different.repartition("anchor").sortWithinPartitions("anchor", "first").drop("first")
+    several = merged.groupBy("anchor").agg(F.count("*").alias("different")).filter("different > 1")
+    merged = write_table(merged.join(several, "anchor", "left"), fresh_dir(spark, "merged-segments"))
+
+    def different(groups: str) -> DataFrame:
+        return (segments.join(merged.filter(groups).select("anchor", "content", "first"), ["anchor", "content"])
+                .filter(place == F.col("first")).select("anchor", "content", "windows", "data", "first"))
+
+    resolved = (different(f"different <= {LARGEST_GROUP}").repartition("anchor").sortWithinPartitions("anchor", "first").drop("first")
                 .mapInArrow(resolver, f"anchor bigint, content bigint, runs {RUNS}"))
+    if not merged.filter(large := f"different > {LARGEST_GROUP}").isEmpty():
+        resolved = resolved.unionByName(_resolved_by_window(different(large), window, keep_first))
     # one row per different segment, written so that a segment with very many copies meets it in a single join that Spark can split
-    decided = write_table(merged.filter("mixed or copies > 1").join(resolved, ["anchor", "content"], "left"), fresh_dir(spark, "repeated-segments"))
+    decided = write_table(merged.filter("different > 1 or copies > 1").join(resolved, ["anchor", "content"], "left"), fresh_dir(spark, "repeated-segments"))
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("from"), F.col("windows").alias("to")))
     everywhere = place != F.col("first") if keep_first else F.col("copies") > 1
     return (segments.drop("data").join(decided, ["anchor", "content"])
