@@ -177,3 +177,21 @@ def test_ridge_predictions_match_numpy_on_odd_tables(spark):
     beta = np.linalg.solve(z.T @ z + dmat, z.T @ y)
     got = np.array([r.prediction for r in J.ridge_predictions(spark, d).orderBy("subject_id").collect()])
     assert np.allclose(got, z @ beta, atol=1e-5)
+
+
+def test_comparison_has_every_linear_model_and_prepares_each_fold_anew(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(i, *[f"{c[0]}{rng.integers(3)}" for c in FE.FULL_CATEGORICAL], None if rng.random() < 0.4 else float(rng.exponential(30)))
+            for i in range(240)]
+    rows = [(*r, float((r[-1] or 0.0) / 60 + (r[2] == "a1") + rng.normal() / 2 > 0.8)) for r in rows]
+    columns = ", ".join(f"{c} string" for c in FE.FULL_CATEGORICAL)
+    table = spark.createDataFrame(rows, f"subject_id long, {columns}, age double, label double").cache()
+    monkeypatch.setattr(J, "TREE_MODELS", ())
+    monkeypatch.setattr(J, "build_model_table", lambda *_: table)
+    got = {(r.model, r.feature_set): r for r in J.model_comparison(spark, "").collect()}
+    assert set(got) == {(m, s) for s in ("full", "reduced") for m in (
+        "linear_regression", "ridge", "elimination_then_ridge", "best_two_then_ridge", "lasso_then_ridge")}
+    assert all(r.cv_r2 is not None and r.test_r2 > 0 for r in got.values())
+    monkeypatch.setattr(J, "build_model_table", lambda *_: FE.assign_split(table).where("split <> 'test'").drop("split"))
+    folds = [r.r2 for r in J.cross_validated_r2(spark, "").collect()]
+    assert got["ridge", "full"].cv_r2 == pytest.approx(np.mean(folds), abs=3e-6)

@@ -8,6 +8,8 @@ subject id, so they do not depend on partitioning.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import add
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -33,6 +35,8 @@ FOREST_TREES = 100
 BOOSTING_ROUNDS = 100
 BOOSTING_DEPTH = 3
 BOOSTING_STEP = 0.1
+LINEAR_MODELS = ("linear_regression", "ridge", "elimination_then_ridge", "best_two_then_ridge", "lasso_then_ridge")
+TREE_MODELS = ("decision_tree", "random_forest", "gradient_boosting")
 GRID_TREES = tuple(range(100, 200, 10))
 GRID_FEATURES = tuple(range(10, 20))
 PERMUTATION_REPEATS = 10
@@ -109,8 +113,7 @@ def select_k_best_features(spark: SparkSession, data_dir: str, k: int = K_BEST)
     """Univariate F statistic per feature and the k best."""
     _, prep, x = _matrix(spark, data_dir)
     scores = M.f_scores(M.moments(x)[None])
-    order = sorted(range(len(scores)), key=lambda i: (scores[i] is None, -(scores[i] or 0.0), i))
-    chosen = set(order[:k])
+    chosen = set(_best_scored(scores, k))
     rows = [(i + 1, prep.names[i], scores[i], i in chosen) for i in range(len(scores))]
     return round_results(spark.createDataFrame(
         rows, "feature_position int, feature string, f_value double, selected boolean"))
@@ -173,6 +176,31 @@ def gradient_boosting_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Selection -------------------------------------------------------------------
 
+def _best_scored(scores: list, k: int) -> list[int]:
+    return sorted(range(len(scores)), key=lambda i: (scores[i] is None, -(scores[i] or 0.0), i))[:k]
+
+
+def _lasso_by_folds(per_fold: dict) -> tuple[float, np.ndarray]:
+    """The lasso penalty with the least held-out error, and the weights of all rows under it."""
+    total = reduce(add, per_fold.values())
+    alphas = M.lasso_alphas(total)
+    mse = np.zeros(len(alphas))
+    for held in per_fold.values():
+        if total.n - held.n >= 1:
+            mse += [M.mse_from_moments(held, b, w) for b, w in M.lasso_path(total - held, alphas)]
+    best = alphas[int(np.argmin(mse))]
+    return best, M.lasso_path(total, [best])[0][1]
+
+
+def _leave_one_out_ridge(x: DataFrame, total: M.Moments, selected: list[int]) -> tuple[float, float, np.ndarray]:
+    """Penalty with the least leave-one-out error, intercept and weights of ridge on the selected features."""
+    sub = x.select("label", F.array(*[F.col("features")[i] for i in selected]).alias("features"))
+    fits = M.ridge_loo_fits(total.restrict(selected), RIDGE_CV_ALPHAS)
+    errors = M.loo_squared_errors(sub, fits).groupBy("alpha").agg(F.avg("sq_error").alias("e")).collect()
+    alpha = min((r.e, r.alpha) for r in errors)[1]
+    return alpha, *fits[alpha][:2]
+
+
 def rfe_cv_ranking(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
     """Recursive elimination on least squares, with the kept count chosen by 5-fold R squared."""
     _, prep, x = _matrix(spark, data_dir)
@@ -198,26 +226,13 @@ def lasso_select_then_ridge(spark: SparkSession, data_dir: str, folds: int = FOL
     _, prep, x = _matrix(spark, data_dir)
     x = FE.assign_folds(x, folds).cache()
     per_fold = M.moments(x, by="fold")
-    fold_ids = sorted(per_fold)
-    total = None
-    for f in fold_ids:
-        total = per_fold[f] if total is None else total + per_fold[f]
-    alphas = M.lasso_alphas(total)
-    mse = np.zeros(len(alphas))
-    for f in fold_ids:
-        path = M.lasso_path(total - per_fold[f], alphas)
-        mse += [M.mse_from_moments(per_fold[f], b, w) for b, w in path]
-    best_alpha = alphas[int(np.argmin(mse))]
-    _, lasso_w = M.lasso_path(total, [best_alpha])[0]
+    best_alpha, lasso_w = _lasso_by_folds(per_fold)
     selected = [i for i, wt in enumerate(lasso_w) if abs(wt) >= SELECTION_THRESHOLD]
     ridge_w = {}
     ridge_alpha = None
     if selected:
-        sub = x.select("label", F.array(*[F.col("features")[i] for i in selected]).alias("features"))
-        fits = M.ridge_loo_fits(total.restrict(selected), RIDGE_CV_ALPHAS)
-        errors = M.loo_squared_errors(sub, fits).groupBy("alpha").agg(F.avg("sq_error").alias("e")).collect()
-        ridge_alpha = min(((r.e, r.alpha) for r in errors))[1]
-        ridge_w = dict(zip(selected, fits[ridge_alpha][1]))
+        ridge_alpha, _, weights = _leave_one_out_ridge(x, reduce(add, per_fold.values()), selected)
+        ridge_w = dict(zip(selected, weights))
     x.unpersist()
     rows = [(i + 1, prep.names[i], float(lasso_w[i]), i in ridge_w, ridge_w.get(i), float(best_alpha), ridge_alpha)
             for i in range(len(prep.names))]
@@ -368,44 +383,60 @@ def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = PE
         rows, "feature string, repeat int, r2_drop double, mean_r2_drop double, importance_rank int"))
 
 
+def _linear_score(kind: str, fitted: DataFrame, per_fold: dict, held: M.Moments | None) -> float | None:
+    """R squared on the rows behind ``held`` of a linear model of ``fitted``, whose moments by fold are given."""
+    if held is None:
+        return None
+    total = reduce(add, per_fold.values())
+    if kind in ("linear_regression", "ridge"):
+        return M.r2_from_moments(held, *M.fit_linear(total, RIDGE_ALPHA if kind == "ridge" else 0.0))
+    if kind == "elimination_then_ridge":
+        selected = M.eliminate(total, M.rfe_cv(per_fold, sorted(per_fold))[1])[0]
+    elif kind == "best_two_then_ridge":
+        selected = _best_scored(M.f_scores(total), 2)
+    else:
+        selected = [i for i, w in enumerate(_lasso_by_folds(per_fold)[1]) if abs(w) >= SELECTION_THRESHOLD]
+    if not selected:  # the mean alone
+        return M.r2_from_moments(held.restrict([]), total.zty[0] / total.n, np.zeros(0))
+    return M.r2_from_moments(held.restrict(selected), *_leave_one_out_ridge(fitted, total, selected)[1:])
+
+
 def model_comparison(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
-    """Cross-validated and test R squared of every model on the full and reduced feature sets."""
+    """Cross-validated and test R squared of every model on the full and reduced feature sets.
+
+    Each fold is scored by models that never saw it: the preparation, the
+    selected features and the penalties all come from the other folds.
+    """
     table = FE.assign_folds(FE.assign_split(build_model_table(spark, data_dir)), folds).cache()
     fit_rows = table.where(F.col("split") != F.lit("test"))
-    test_rows = table.where(F.col("split") == F.lit("test"))
+    fold_ids = sorted(r.fold for r in fit_rows.select("fold").distinct().collect())
+    parts = {f: (fit_rows.where(F.col("fold") != f), fit_rows.where(F.col("fold") == f)) for f in fold_ids if len(fold_ids) > 1}
+    parts[None] = fit_rows, table.where(F.col("split") == F.lit("test"))
     rows = []
     for set_name, cats in (("full", FE.FULL_CATEGORICAL), ("reduced", FE.REDUCED_CATEGORICAL)):
-        prep = FE.fit_preparation(fit_rows, cats, FE.NUMERIC)
-        x = prep.transform(table, keep=("subject_id", "label", "split", "fold"))
-        fx = x.where(F.col("split") != F.lit("test"))
-        per_fold = M.moments(fx, by="fold")
-        fold_ids = sorted(per_fold)
-        total = None
-        for f in fold_ids:
-            total = per_fold[f] if total is None else total + per_fold[f]
-        test_m = M.moments(x.where(F.col("split") == F.lit("test"))).get(None)
-        for name, alpha in (("linear_regression", 0.0), ("ridge", RIDGE_ALPHA)):
-            cv = [M.r2_from_moments(per_fold[f], *M.fit_linear(total - per_fold[f], alpha)) for f in fold_ids]
-            b, w = M.fit_linear(total, alpha)
-            rows.append((name, set_name, _mean(cv), M.r2_from_moments(test_m, b, w) if test_m else None))
-        vx = x.withColumn("vec", array_to_vector("features"))
-        fvx = vx.where(F.col("split") != F.lit("test")).cache()
-        test_vx = vx.where(F.col("split") == F.lit("test"))
-        # Fits are independent Spark jobs; run them side by side like a parallel model search.
-        jobs = [(kind, f) for kind in ("decision_tree", "random_forest", "gradient_boosting")
-                for f in list(fold_ids) + [None]]
+        def prepare(part):
+            prep = FE.fit_preparation(parts[part][0], cats, FE.NUMERIC)
+            fitted, held = (prep.transform(x, keep=("label", "fold")).withColumn("vec", array_to_vector("features")).cache()
+                            for x in parts[part])
+            return fitted, held, M.moments(fitted, by="fold"), M.moments(held).get(None)
 
         def run(job):
-            kind, f = job
-            if f is None:
-                return _r2(_tree(kind).fit(fvx).transform(test_vx))
-            return _r2(_tree(kind).fit(fvx.where(F.col("fold") != f)).transform(fvx.where(F.col("fold") == f)))
+            kind, part = job
+            fitted, held, per_fold, held_moments = prepared[part]
+            if kind in TREE_MODELS:
+                return _r2(_tree(kind).fit(fitted).transform(held))
+            return _linear_score(kind, fitted, per_fold, held_moments)
 
+        # Fits are independent Spark jobs; run them side by side like a parallel model search.
+        jobs = [(kind, part) for kind in LINEAR_MODELS + TREE_MODELS for part in parts]
         with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+            prepared = dict(zip(parts, pool.map(prepare, parts)))
             scores = dict(zip(jobs, pool.map(run, jobs)))
-        for kind in ("decision_tree", "random_forest", "gradient_boosting"):
-            rows.append((kind, set_name, _mean([scores[(kind, f)] for f in fold_ids]), scores[(kind, None)]))
-        fvx.unpersist()
+        for fitted, held, *_ in prepared.values():
+            fitted.unpersist()
+            held.unpersist()
+        for kind in LINEAR_MODELS + TREE_MODELS:
+            rows.append((kind, set_name, _mean([scores[kind, f] for f in parts if f is not None]), scores[kind, None]))
     table.unpersist()
     return round_results(spark.createDataFrame(rows, "model string, feature_set string, cv_r2 double, test_r2 double"))
 
