@@ -226,7 +226,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
         columns = ("zone", "piece", "asked", "keys", "vec_id", "embedding")
         rows = stored.withColumn("asked", F.lit(0)).select(*columns).unionByName(copied.withColumn("asked", F.lit(1)).select(*columns))
         found = rows.repartition("zone", "piece").sortWithinPartitions("zone", "piece", "asked").mapInArrow(_compare(k), f"query_id bigint, found {FOUND}")
-        best = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k)
+        # a vector is found once in each table at most
+        best = F.slice(F.array_distinct(F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, k * TABLES)), 1, k)
         return found.groupBy("query_id").agg(best.alias("found"))
 
     result = write_table(search(asking.mapInArrow(visit, fields)), fresh_dir(spark, "neighbours"))
