@@ -3,8 +3,8 @@
 A window's anchor is the k-gram with the least hash inside it, so equal windows
 have equal anchors wherever they stand. Neighbouring windows with one anchor form
 a segment. Only segments whose anchor occurs again anywhere are shuffled, grouped
-by anchor; equal segments are merged there, and a resolver compares the different
-ones of an anchor symbol by symbol. A very common passage has a different segment
+by anchor, as hashes: equal segments are merged there. The texts are then read again for
+the different ones of an anchor, and a resolver compares these symbol by symbol. A very common passage has a different segment
 for each context it stands in, too many for one task; the windows of such an anchor
 are spread over all tasks by their hashes and counted there.
 """
@@ -120,35 +120,49 @@ def repeated_windows(docs: DataFrame, symbols: Symbols, window: int, gram: int,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, values, offsets in symbols(batch.column(1)):
-                starts, counts, anchors, contents = (x[hit] for x in found) if len(
-                    hit := np.flatnonzero(passes(wanted.value, (found := _segments(values, offsets, window, gram))[2]))) else (np.zeros(0, np.int64),) * 4
+                found = _segments(values, offsets, window, gram)
+                again = passes(wanted.value, found[2]) if len(found[2]) else np.zeros(0, bool)
+                starts, counts, anchors, contents = (x[again] for x in found)
                 owner = np.searchsorted(offsets, starts, "right") - 1
-                data = [values[a: a + n + window - 1].tobytes() for a, n in zip(starts, counts)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(first + owner)), pa.array(starts - offsets[owner]), pa.array(counts),
-                     pa.array(longs(anchors)), pa.array(longs(contents)), pa.array(data, pa.binary())],
-                    names=["doc_id", "start", "windows", "anchor", "content", "data"])
+                     pa.array(longs(anchors)), pa.array(longs(contents))], names=["doc_id", "start", "windows", "anchor", "content"])
 
     segments = write_table(docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {kind}, start bigint, windows bigint, anchor bigint, content bigint, data binary"), fresh_dir(spark, "segments"))
+        cut, f"doc_id {kind}, start bigint, windows bigint, anchor bigint, content bigint"), fresh_dir(spark, "segments"))
     place = F.struct("doc_id", "start")
-    merged = segments.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    merged = segments.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.min("windows").alias("windows"), F.count("*").alias("copies"))
     several = merged.groupBy("anchor").agg(F.count("*").alias("different")).filter("different > 1")
-    merged = write_table(merged.join(several, "anchor", "left"), fresh_dir(spark, "merged-segments"))
+    merged = write_table(merged.join(several, "anchor", "left").filter("different > 1 or copies > 1"), fresh_dir(spark, "merged-segments"))
+
+    def read_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The symbols of a document's wanted segments."""
+        for batch in batches:
+            for first, values, offsets in symbols(batch.column(1)):
+                lists = batch.column(2).slice(first, len(offsets) - 1)
+                starts, windows, anchor, content = lists.flatten().flatten()
+                owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+                begin = starts.to_numpy() + offsets[owner]
+                data = [values[a:b].tobytes() for a, b in zip(begin, begin + windows.to_numpy() + window - 1)]
+                yield pa.RecordBatch.from_arrays([anchor, content, windows, pa.array(data, pa.binary()), batch.column(0).take(pa.array(first + owner)), starts],
+                                                 names=["anchor", "content", "windows", "data", "doc_id", "start"])
 
     def different(groups: str) -> DataFrame:
-        return (segments.join(merged.filter(groups).select("anchor", "content", "first"), ["anchor", "content"])
-                .filter(place == F.col("first")).select("anchor", "content", "windows", "data", "first"))
+        """Each different segment of some anchors once, with its symbols."""
+        places = merged.filter(groups).groupBy("first.doc_id").agg(F.collect_list(F.struct("first.start", "windows", "anchor", "content")).alias("wanted"))
+        return (docs.select("doc_id", "text").join(places, "doc_id").select("doc_id", "text", "wanted")
+                .mapInArrow(read_again, f"anchor bigint, content bigint, windows bigint, data binary, doc_id {kind}, start bigint")
+                .withColumn("first", place).drop("doc_id", "start"))
 
     resolved = (different(f"different <= {LARGEST_GROUP}").repartition("anchor").sortWithinPartitions("anchor", "first").drop("first")
                 .mapInArrow(resolver, f"anchor bigint, content bigint, runs {RUNS}"))
     if not merged.filter(large := f"different > {LARGEST_GROUP}").isEmpty():
         resolved = resolved.unionByName(_resolved_by_window(different(large), window, keep_first))
     # one row per different segment, written so that a segment with very many copies meets it in a single join that Spark can split
-    decided = write_table(merged.filter("different > 1 or copies > 1").join(resolved, ["anchor", "content"], "left"), fresh_dir(spark, "repeated-segments"))
+    decided = write_table(merged.drop("windows").join(resolved, ["anchor", "content"], "left"), fresh_dir(spark, "repeated-segments"))
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("from"), F.col("windows").alias("to")))
     everywhere = place != F.col("first") if keep_first else F.col("copies") > 1
-    return (segments.drop("data").join(decided, ["anchor", "content"])
+    return (segments.join(decided, ["anchor", "content"])
             .select("doc_id", "start", F.explode(F.when(everywhere, whole).otherwise(F.col("runs"))).alias("run"))
             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(
                 (F.col("start") + F.col("run.from")).alias("from"), (F.col("start") + F.col("run.to")).alias("to")))).alias("runs")))
