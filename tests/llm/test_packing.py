@@ -16,9 +16,8 @@ def test_every_token_lies_in_one_piece(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(FILE)
-    tokenizer.encode_special_tokens = True
     rng = random.Random(1)
-    some = ["Hello,", "don't", "WORLD", "été", "x1y22", "<|endoftext|>", "\x01", "a\x01b", "日本語", "é", " z", "!!", "ΣΑΣ"]
+    some = ["Hello,", "don't", "WORLD", "été", "x1y22", "<|endoftext|>", "<|EndOfText|>", "a<|endoftext|>B<|startoftext|>", "\x01", "a\x01b", "日本語", "é", " z", "!!", "ΣΑΣ"]
     texts = [" ".join(rng.choices(some, k=rng.randint(0, 400))) for _ in range(80)] + [None, "", " \n\t", "word " * 30000]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, length int").repartition(3)
     pieces, sequences = defaultdict(list), defaultdict(list)

@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,8 @@ SHARD_TOKENS = 4_000_000
 #: The seed's terms of highest weight that are looked up.
 QUERY_TERMS = 32
 _SATURATION, _LENGTH_SHARE = 1.2, 0.75
-_CACHED_WORDS = 2_000_000
+#: Words that a task remembers the ids of, and new ones that are encoded at once.
+_CACHED_WORDS, _NEW_WORDS = 1_000_000, 10_000
 
 PIECES = ("start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint")
 
@@ -48,7 +51,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         (self.mark,) = self._encode(self._MARK)
         self._clear()
 
@@ -60,6 +63,21 @@ class WordTokenizer:
         (encoding,) = self.tokenizer.encode_batch_fast([text.decode("utf-8", "replace")], add_special_tokens=False)
         return np.array(encoding.ids, np.int32)
 
+    def _hashes(self, words: Words) -> np.ndarray:
+        """Hashes without regard to case, but for words that hold one of the tokenizer's special tokens."""
+        data, at = words.data.tobytes(), []
+        for token in self.special:
+            found = data.find(token)
+            while found >= 0:
+                at.append(found)
+                found = data.find(token, found + 1)
+        if not at:
+            return words.hashes
+        hashes, special = words.hashes.copy(), np.unique(np.searchsorted(words.starts, at, "right") - 1)
+        hashes[special] = [int.from_bytes(blake2b(data[a:b], digest_size=8).digest(), "little")
+                           for a, b in zip(words.starts[special], words.ends[special])]
+        return hashes
+
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
         """Encode new words in one text, with a mark of its own after each; ``hashes`` are sorted."""
         odd = [i for i, word in enumerate(words) if self._MARK in word]
@@ -82,11 +100,11 @@ class WordTokenizer:
         """Ids of each document of the slice, with ``END`` after the last."""
         if len(self.hashes) > _CACHED_WORDS:
             self._clear()
-        hashes, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
-        new = np.searchsorted(self.hashes, hashes, "right") == np.searchsorted(self.hashes, hashes)
-        if new.any():
-            data, first = words.data.tobytes(), first[new]
-            self._learn(hashes[new], [data[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())])
+        hashes, first, place = np.unique(self._hashes(words), return_index=True, return_inverse=True)
+        new = np.flatnonzero(np.searchsorted(self.hashes, hashes, "right") == np.searchsorted(self.hashes, hashes))
+        for part in (new[i: i + _NEW_WORDS] for i in range(0, len(new), _NEW_WORDS)):
+            places = zip(words.starts[first[part]].tolist(), words.ends[first[part]].tolist())
+            self._learn(hashes[part], [words.data[a:b].tobytes() for a, b in places])
         at = np.searchsorted(self.hashes, hashes)[place]
         starts, counts = self.starts[at], self.counts[at]
         ends = np.concatenate([[0], np.cumsum(counts)])
@@ -95,14 +113,10 @@ class WordTokenizer:
         return [np.append(ids[a:b], np.int32(END)) for a, b in zip(borders[:-1], borders[1:])]
 
 
-_tokenizers: dict[str, WordTokenizer] = {}
-
-
+@lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of a file, loaded once per Python worker."""
-    if path not in _tokenizers:
-        _tokenizers[path] = WordTokenizer(path)
-    return _tokenizers[path]
+    """The tokenizer of a file, kept with its bounded cache while the Python worker lives."""
+    return WordTokenizer(path)
 
 
 class Neighbours:
@@ -113,13 +127,18 @@ class Neighbours:
         self.size = n = len(terms)
         # a term's hash and its document in one number, so that a plain sort groups both; a shard has fewer than 2**24 documents
         keys = mix(np.concatenate([*terms, np.zeros(0, np.uint64)])) >> np.uint64(24) << np.uint64(24)
-        pairs, frequency = np.unique(keys | np.repeat(np.arange(n, dtype=np.uint64), counts), return_counts=True)
-        self.docs, hashes = (pairs & np.uint64((1 << 24) - 1)).astype(np.int64), pairs >> np.uint64(24)
+        keys |= np.repeat(np.arange(n, dtype=np.uint64), counts)
+        keys.sort()
+        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        pairs, frequency = keys[first], np.diff(first, append=len(keys)).astype(np.float32)
+        del keys, first
+        self.docs, hashes = (pairs & np.uint64((1 << 24) - 1)).astype(np.int32), pairs >> np.uint64(24)
         self.bounds = np.append(np.flatnonzero(np.diff(hashes, prepend=~hashes[:1])), len(pairs))
+        del pairs, hashes
         spread = np.diff(self.bounds)
-        term = np.repeat(np.arange(len(spread)), spread)
-        idf = np.log1p((n - spread + 0.5) / (spread + 0.5))
-        length = 1 - _LENGTH_SHARE + _LENGTH_SHARE * counts / max(1.0, counts.mean())
+        term = np.repeat(np.arange(len(spread), dtype=np.int32), spread)
+        idf = np.log1p((n - spread + 0.5) / (spread + 0.5)).astype(np.float32)
+        length = (1 - _LENGTH_SHARE + _LENGTH_SHARE * counts / max(1.0, counts.mean())).astype(np.float32)
         self.weights = idf[term] * frequency * (_SATURATION + 1) / (frequency + _SATURATION * length[self.docs])
         shared = np.flatnonzero(spread[term] > 1)  # terms of one document have no neighbours
         order = shared[np.lexsort((-self.weights[shared], self.docs[shared]))]
@@ -196,6 +215,7 @@ def _packed(path: str, window: int):
                     held = 0
         if ids:
             yield flush()
+        pa.default_memory_pool().release_unused()  # the worker goes on to other work
 
     return run
 

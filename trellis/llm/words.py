@@ -37,7 +37,7 @@ class _Powers:
 
     def to(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, 2 * SLICE_BYTES)
+            size = n + n // 4
             for name, base in (("up", self.base), ("down", self.inverse)):
                 steps = np.full(size, base, np.uint64)
                 steps[0] = 1
