@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trellis.functions.html import decode_references
 from trellis.sources.files import completed_attempt, new_attempt
 
 # Comments (to their end, or the end of the page) and script elements.
@@ -19,19 +20,10 @@ ANCHOR_TAG = r"""(?i)<a(?:\s(?:[^>"']++|"[^"]*+"|'[^']*+')*+)?>"""
 # The raw value of the tag's href attribute, quotes included.
 HREF_VALUE = (r"""(?is)^<a(?>\s+(?!href[\s=>])[^\s=>]++(?>\s*+=\s*+(?>"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+))?+)*+"""
               r"""\s+href\s*+=\s*+("[^"]*+"|'[^']*+'|(?:[^\s>"'][^\s>]*+)?)""")
-# Character references decoded in hrefs, in decoding order (``&amp;`` last).
-CHARACTER_REFERENCES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
-                        ("&apos;", "'"), ("&amp;", "&")]
 # Default scope of the crawl: hosts under the .test domain.
 DEFAULT_SCOPE = r"\.test"
 
 
-def _decode(c: Column) -> Column:
-    for ref, ch in CHARACTER_REFERENCES:
-        c = F.replace(c, F.lit(ref), F.lit(ch))
-    return c
-
-
 def _unquote(c: Column) -> Column:
     quoted = c.startswith('"') | c.startswith("'")
     return F.when(quoted, c.substr(F.lit(2), F.length(c) - F.lit(2))).otherwise(c)
@@ -47,7 +39,7 @@ def extract_links(pages: DataFrame, url_col: str = "url", html_col: str = "html"
         F.col(url_col).alias("url"), with_href.alias("_hrefs"))
     rows = per_page.select("url", F.posexplode_outer("_hrefs").alias("_pos", "_v")).where(F.col("_v").isNotNull())
     return rows.select("url", (F.col("_pos") + 1).cast("int").alias("ordinal"),
-                       _decode(_unquote(F.col("_v"))).alias("href"))
+                       decode_references(_unquote(F.col("_v"))).alias("href"))
 
 
 def filter_links(links: DataFrame, pattern: str = DEFAULT_SCOPE) -> DataFrame:

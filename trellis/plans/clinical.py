@@ -12,6 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from trellis.operators import cohort as C
 from trellis.plans.common import keep, round_results, tables
 from trellis.session import fresh_dir
+from trellis.sources.text_files import read_export, write_export
+
+# Columns of the clinical exports. Times and codes are text, as exported.
+EXPORTS = {
+    "admissions": "row_id bigint, subject_id bigint, hadm_id bigint, admittime string, dischtime string, deathtime string, "
+                  "admission_type string, admission_location string, discharge_location string, insurance string, language string, "
+                  "religion string, marital_status string, ethnicity string, edregtime string, edouttime string, diagnosis string, "
+                  "hospital_expire_flag int",
+    "patients": "subject_id bigint, gender string, dob string, dod string, dod_hosp string, dod_ssn string, expire_flag int",
+    "icustays": "row_id bigint, subject_id bigint, hadm_id bigint, icustay_id bigint, dbsource string, first_careunit string, "
+                "last_careunit string, first_wardid int, last_wardid int, intime string, outtime string, los double",
+    "diagnoses_icd": "row_id bigint, subject_id bigint, hadm_id bigint, seq_num int, icd9_code string",
+}
 
 
 def typed_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +88,18 @@ def mortality_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_results(build_mortality_cohort(spark, data_dir))
 
 
+def mortality_study_from_exports(spark: SparkSession, exports: str, out: str | None = None) -> DataFrame:
+    """The mortality cohort from CSV exports, written as the CSV file that the modelling script reads.
+
+    ``exports`` holds one folder or file of CSV with a header per table of
+    ``EXPORTS``. The rows returned are read back from ``out``, by default a fresh folder.
+    """
+    out = out or fresh_dir(spark, "mortality-study")
+    cohort = round_results(C.mortality_cohort(*[read_export(spark, f"{exports}/{name}", schema) for name, schema in EXPORTS.items()]))
+    write_export(cohort, out)
+    return read_export(spark, out, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cohort.schema))
+
+
 def build_stay_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-age stay cohort as a lazy plan."""
     adm, pat, st = tables(spark, data_dir, "admissions", "patients", "icustays")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from trellis.functions import text as T
 from trellis.functions.text import explode_rows
 from trellis.operators import text_features as X
-from trellis.plans.common import round_results, tables
+from trellis.plans.common import keep, round_results, tables
+from trellis.sources.text_files import read_corpus
 
 # Hash buckets of the labelled TF-IDF job and of the raw one.
 LABELLED_BUCKETS = 20
@@ -80,6 +81,26 @@ def tfidf_raw_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_results(X.tfidf(docs, ["sentence_id"], "tokens", RAW_BUCKETS))
 
 
+def tfidf_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF over stop-word-free tokens, keyed by the term, so that weights can be read back to words."""
+    docs = _without_stopwords(_sentences(spark, data_dir))
+    return round_results(X.term_weights(docs, ["sentence_id", "label"], "tokens"))
+
+
+def corpus_tfidf(spark: SparkSession, path: str) -> DataFrame:
+    """TF-IDF over text files with one document per line, split on single spaces.
+
+    A line has no id, so equal lines share their rows: ``doc_key`` is the SHA-256
+    of the line and ``n_lines`` says how often it stands in the files. The order of
+    the lines and their spread over files don't matter.
+    """
+    lines = read_corpus(spark, path).groupBy(F.sha2("text", 256).alias("doc_key")).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.min("text").alias("text"))
+    docs = keep(spark, lines, "corpus-lines").withColumn("tokens", T.space_split("text"))
+    return round_results(X.term_weights(docs, ["doc_key", "n_lines"], "tokens", copies="n_lines")).select(
+        "doc_key", "term", "n_lines", "tf", "weight")
+
+
 def sentence_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts under the white-space and the word tokenisers."""
     return _sentences(spark, data_dir).select(
@@ -135,3 +156,10 @@ SENTENCE_TOKEN_COUNTS_SQL = f"""
 SELECT sentence_id, label, CAST(len({_TOKENS_SQL}) AS INTEGER) AS n_tokens,
   CAST(len({_WORDS_SQL}) AS INTEGER) AS n_word_tokens FROM sentences
 """
+TFIDF_BY_TERM_SQL = f"""
+WITH t AS (SELECT sentence_id, label, unnest({_NOSTOP_SQL}) AS term FROM sentences),
+f AS (SELECT sentence_id, label, term, count(*) AS tf FROM t GROUP BY ALL)
+SELECT sentence_id, label, term, CAST(tf AS DOUBLE) AS tf,
+  tf * ln(((SELECT count(*) FROM sentences) + 1.0) / (count(*) OVER (PARTITION BY term) + 1.0)) AS weight
+FROM f
+"""
