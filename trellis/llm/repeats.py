@@ -3,10 +3,11 @@
 A window's anchor is the k-gram with the least hash inside it, so equal windows
 have equal anchors wherever they stand. Neighbouring windows with one anchor form
 a segment. Only segments whose anchor occurs again anywhere are shuffled, grouped
-by anchor, as hashes: equal segments are merged there. The texts are then read again for
-the different ones of an anchor, and a resolver compares these symbol by symbol. A very common passage has a different segment
-for each context it stands in, too many for one task; the windows of such an anchor
-are spread over all tasks by their hashes and counted there.
+by anchor, as hashes: equal segments are merged there. The texts are then read again
+for the different ones of an anchor, and a resolver compares these symbol by symbol.
+A very common passage has a different segment for each context it stands in, too many
+for one task; the windows of such an anchor are spread over all tasks by their hashes
+and counted there.
 """
 
 from __future__ import annotations
@@ -140,24 +141,25 @@ def repeated_windows(docs: DataFrame, symbols: Symbols, window: int, gram: int,
         for batch in batches:
             for first, values, offsets in symbols(batch.column(1)):
                 lists = batch.column(2).slice(first, len(offsets) - 1)
-                starts, windows, anchor, content = lists.flatten().flatten()
+                starts, windows, anchor, content, different = lists.flatten().flatten()
                 owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
                 begin = starts.to_numpy() + offsets[owner]
                 data = [values[a:b].tobytes() for a, b in zip(begin, begin + windows.to_numpy() + window - 1)]
-                yield pa.RecordBatch.from_arrays([anchor, content, windows, pa.array(data, pa.binary()), batch.column(0).take(pa.array(first + owner)), starts],
-                                                 names=["anchor", "content", "windows", "data", "doc_id", "start"])
-
-    def different(groups: str) -> DataFrame:
-        """Each different segment of some anchors once, with its symbols."""
-        places = merged.filter(groups).groupBy("first.doc_id").agg(F.collect_list(F.struct("first.start", "windows", "anchor", "content")).alias("wanted"))
-        return (docs.select("doc_id", "text").join(places, "doc_id").select("doc_id", "text", "wanted")
-                .mapInArrow(read_again, f"anchor bigint, content bigint, windows bigint, data binary, doc_id {kind}, start bigint")
-                .withColumn("first", place).drop("doc_id", "start"))
-
-    resolved = (different(f"different <= {LARGEST_GROUP}").repartition("anchor").sortWithinPartitions("anchor", "first").drop("first")
-                .mapInArrow(resolver, f"anchor bigint, content bigint, runs {RUNS}"))
-    if not merged.filter(large := f"different > {LARGEST_GROUP}").isEmpty():
-        resolved = resolved.unionByName(_resolved_by_window(different(large), window, keep_first))
+                yield pa.RecordBatch.from_arrays(
+                    [anchor, content, windows, different, pa.array(data, pa.binary()), batch.column(0).take(pa.array(first + owner)), starts],
+                    names=["anchor", "content", "windows", "different", "data", "doc_id", "start"])
+
+    places = merged.filter("different > 1").groupBy("first.doc_id").agg(
+        F.collect_list(F.struct("first.start", "windows", "anchor", "content", "different")).alias("wanted"))
+    contents = docs.select("doc_id", "text").join(places, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
+        read_again, f"anchor bigint, content bigint, windows bigint, different bigint, data binary, doc_id {kind}, start bigint")
+    # each different segment once; written, so that the texts are shuffled for it only once
+    contents = write_table(contents.withColumn("first", place).drop("doc_id", "start"), fresh_dir(spark, "different-segments"))
+    resolved = (contents.filter(f"different <= {LARGEST_GROUP}").drop("different").repartition("anchor").sortWithinPartitions("anchor", "first")
+                .drop("first").mapInArrow(resolver, f"anchor bigint, content bigint, runs {RUNS}"))
+    large = contents.filter(f"different > {LARGEST_GROUP}")
+    if not large.isEmpty():
+        resolved = resolved.unionByName(_resolved_by_window(large, window, keep_first))
     # one row per different segment, written so that a segment with very many copies meets it in a single join that Spark can split
     decided = write_table(merged.drop("windows").join(resolved, ["anchor", "content"], "left"), fresh_dir(spark, "repeated-segments"))
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("from"), F.col("windows").alias("to")))
