@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from math import gcd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,3 +31,22 @@ def number_rows(df: DataFrame, *order: Column, column: str = "number") -> DataFr
     return (placed.join(F.broadcast(starts), F.shiftright(column, _ROW_BITS) == F.col(part))
             .withColumn(column, F.col(before) + F.col(column).bitwiseAND((1 << _ROW_BITS) - 1))
             .select(*df.drop(column).columns, column))
+
+
+def shuffled_column(numbered: DataFrame, column: str, repeats: int, seed: int, number: str = "number") -> DataFrame:
+    """The rows once per ``repeat`` (from 1), each time with the values of ``column`` dealt out anew.
+
+    ``numbered`` comes from :func:`number_rows`, over an order that has nothing to do with
+    the values. Row i gets the value of row ``(step * i + shift) mod n``; a step without a
+    common factor with n makes that a permutation, so every repeat holds exactly the old values.
+    """
+    n, draw, moves = numbered.count(), random.Random(f"{seed}:{column}"), []
+    while len(moves) < repeats:
+        step = draw.randrange(1, max(2, min(n, 1 << 30)))
+        if gcd(step, n) == 1:
+            moves.append(F.struct(F.lit(len(moves) + 1).alias("repeat"), F.lit(step).cast("bigint").alias("step"),
+                                  F.lit(draw.randrange(max(1, n))).cast("bigint").alias("shift")))
+    rows = numbered.drop(column).withColumn("_move", F.explode(F.array(*moves)))
+    rows = rows.withColumn("_from", (F.col(number) * F.col("_move.step") + F.col("_move.shift")) % F.lit(max(1, n)))
+    return (rows.join(numbered.select(F.col(number).alias("_from"), column), "_from")
+            .withColumn("repeat", F.col("_move.repeat")).drop("_from", "_move"))

@@ -8,7 +8,7 @@ subject id, so they do not depend on partitioning.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import reduce, wraps
 from operator import add
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from trellis.operators import features as FE
 from trellis.operators import models as M
+from trellis.operators.numbering import number_rows, shuffled_column
 from trellis.plans.clinical import MORTALITY_COHORT_SQL, build_mortality_cohort
 from trellis.plans.common import keep, round_results
 
@@ -42,8 +43,22 @@ GRID_FEATURES = tuple(range(10, 20))
 PERMUTATION_REPEATS = 10
 # Model fits run side by side in model comparison and grid search.
 PARALLEL_FITS = 8
-# Rows per bucket inside which a column is shuffled for permutation importance.
-PERMUTATION_BUCKET_ROWS = 1_000_000
+
+class EmptyCohort(ValueError):
+    """There is no row to fit a model on."""
+
+
+def _no_rows_if_empty(schema: str):
+    """Let a job return an empty table of ``schema`` when its cohort is empty."""
+    def wrap(job):
+        @wraps(job)
+        def run(spark: SparkSession, *args, **kw) -> DataFrame:
+            try:
+                return job(spark, *args, **kw)
+            except EmptyCohort:
+                return spark.createDataFrame([], schema)
+        return run
+    return wrap
 
 
 def build_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,25 +66,32 @@ def build_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep(spark, FE.model_table(build_mortality_cohort(spark, data_dir)), "model-table")
 
 
+def _rows_to_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = build_model_table(spark, data_dir)
+    if table.isEmpty():
+        raise EmptyCohort("the model table has no rows")
+    return table
+
+
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plausible-age cohort rows with the study's features and 0/1 label."""
     return build_model_table(spark, data_dir)
 
 
-def _matrix(spark: SparkSession, data_dir: str, categorical=FE.FULL_CATEGORICAL):
-    table = build_model_table(spark, data_dir)
+def _matrix(spark: SparkSession, data_dir: str, categorical=FE.FULL_CATEGORICAL, rows=_rows_to_fit):
+    table = rows(spark, data_dir)
     prep = FE.fit_preparation(table, categorical, FE.NUMERIC)
     return table, prep, prep.transform(table)
 
 
 def model_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric features: filled, one-hot encoded categories and standardised age."""
-    return round_results(_matrix(spark, data_dir)[2])
+    return round_results(_matrix(spark, data_dir, rows=build_model_table)[2])
 
 
 def polynomial_features(spark: SparkSession, data_dir: str, degree: int = 1) -> DataFrame:
     """Feature vectors expanded to the given degree with a bias column first."""
-    return round_results(FE.with_bias(_matrix(spark, data_dir)[2], degree))
+    return round_results(FE.with_bias(_matrix(spark, data_dir, rows=build_model_table)[2], degree))
 
 
 def train_test_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,21 +105,25 @@ def _fitted(spark: SparkSession, data_dir: str, alpha: float) -> DataFrame:
     return x.select("subject_id", "label", M.linear_prediction("features", b, w).alias("prediction"))
 
 
+@_no_rows_if_empty("subject_id bigint, label double, prediction double")
 def linear_regression_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares fitted values of the label on the feature matrix."""
     return round_results(_fitted(spark, data_dir, 0.0))
 
 
+@_no_rows_if_empty("subject_id bigint, label double, prediction double")
 def ridge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge (penalty 1, intercept free) fitted values."""
     return round_results(_fitted(spark, data_dir, RIDGE_ALPHA))
 
 
+@_no_rows_if_empty("n bigint, r2 double")
 def ridge_in_sample_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """R squared of the ridge baseline on its own fitting rows."""
     return round_results(M.r2_score(_fitted(spark, data_dir, RIDGE_ALPHA)))
 
 
+@_no_rows_if_empty("alpha double, loo_mse double, chosen boolean")
 def ridge_cv_alpha(spark: SparkSession, data_dir: str, alphas=RIDGE_CV_ALPHAS) -> DataFrame:
     """Leave-one-out error of each ridge penalty and the chosen one."""
     _, _, x = _matrix(spark, data_dir)
@@ -109,6 +135,7 @@ def ridge_cv_alpha(spark: SparkSession, data_dir: str, alphas=RIDGE_CV_ALPHAS) -
                                                "alpha double, loo_mse double, chosen boolean"))
 
 
+@_no_rows_if_empty("feature_position int, feature string, f_value double, selected boolean")
 def select_k_best_features(spark: SparkSession, data_dir: str, k: int = K_BEST) -> DataFrame:
     """Univariate F statistic per feature and the k best."""
     _, prep, x = _matrix(spark, data_dir)
@@ -122,7 +149,7 @@ def select_k_best_features(spark: SparkSession, data_dir: str, k: int = K_BEST)
 # Tree models -------------------------------------------------------------------
 
 def _split_vectors(spark: SparkSession, data_dir: str, categorical=FE.FULL_CATEGORICAL):
-    table = FE.assign_split(build_model_table(spark, data_dir))
+    table = FE.assign_split(_rows_to_fit(spark, data_dir))
     train_rows = table.where(F.col("split") != F.lit("test"))
     prep = FE.fit_preparation(train_rows, categorical, FE.NUMERIC)
     vec = prep.transform(table, keep=("subject_id", "label", "split")) \
@@ -148,6 +175,7 @@ def _r2(predictions: DataFrame) -> float | None:
     return row.r2
 
 
+@_no_rows_if_empty("model string, n_train bigint, n_test bigint, test_r2 double")
 def _held_out_score(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     train, test, _ = _split_vectors(spark, data_dir)
     train = train.cache()
@@ -201,6 +229,7 @@ def _leave_one_out_ridge(x: DataFrame, total: M.Moments, selected: list[int]) ->
     return alpha, *fits[alpha][:2]
 
 
+@_no_rows_if_empty("feature_position int, feature string, rank int, kept boolean, n_kept int, mean_cv_r2 double")
 def rfe_cv_ranking(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
     """Recursive elimination on least squares, with the kept count chosen by 5-fold R squared."""
     _, prep, x = _matrix(spark, data_dir)
@@ -221,6 +250,7 @@ def rfe_cv_ranking(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> Da
         rows, "feature_position int, feature string, rank int, kept boolean, n_kept int, mean_cv_r2 double"))
 
 
+@_no_rows_if_empty("feature_position int, feature string, lasso_weight double, selected boolean, ridge_weight double, lasso_alpha double, ridge_alpha double")
 def lasso_select_then_ridge(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
     """Lasso penalty by 5-fold CV, features with weight >= 1e-5 kept, leave-one-out ridge on them."""
     _, prep, x = _matrix(spark, data_dir)
@@ -241,20 +271,19 @@ def lasso_select_then_ridge(spark: SparkSession, data_dir: str, folds: int = FOL
                          "ridge_alpha double"))
 
 
+@_no_rows_if_empty("fold int, n_train bigint, n_test bigint, r2 double")
 def cross_validated_r2(spark: SparkSession, data_dir: str, folds: int = FOLDS,
                        categorical=FE.FULL_CATEGORICAL) -> DataFrame:
     """Five-fold R squared of ridge, refitting the feature preparation on each training part."""
-    table = FE.assign_folds(build_model_table(spark, data_dir), folds).cache()
+    table = FE.assign_folds(_rows_to_fit(spark, data_dir), folds).cache()
     rows = []
     for f in range(folds):
         train = table.where(F.col("fold") != f)
         test = table.where(F.col("fold") == f)
         prep = FE.fit_preparation(train, categorical, FE.NUMERIC)
-        m_train = M.moments(prep.transform(train))[None]
-        b, w = M.fit_linear(m_train, RIDGE_ALPHA)
-        scored = M.moments(prep.transform(test)).get(None)
-        r2 = M.r2_from_moments(scored, b, w) if scored is not None else None
-        rows.append((f, int(m_train.n), int(scored.n) if scored is not None else 0, r2))
+        fitted, scored = (M.moments(prep.transform(part)).get(None) for part in (train, test))
+        r2 = M.r2_from_moments(scored, *M.fit_linear(fitted, RIDGE_ALPHA)) if fitted and scored else None
+        rows.append((f, *[int(m.n) if m else 0 for m in (fitted, scored)], r2))
     table.unpersist()
     return round_results(spark.createDataFrame(rows, "fold int, n_train bigint, n_test bigint, r2 double"))
 
@@ -285,6 +314,7 @@ def forest_size_scores(model, rows: DataFrame, sizes, held) -> dict:
     return {(r.held, r.size): r.r2 for r in _r2_by(scored, "held", "size")}
 
 
+@_no_rows_if_empty("num_trees int, max_features int, cv_r2 double, train_r2 double, best boolean, validation_r2 double, test_r2 double")
 def forest_grid_search(spark: SparkSession, data_dir: str, trees=GRID_TREES, features=GRID_FEATURES,
                        folds: int = FOLDS) -> DataFrame:
     """Cross-validated grid over forest size and features per split; best refitted and scored.
@@ -297,7 +327,7 @@ def forest_grid_search(spark: SparkSession, data_dir: str, trees=GRID_TREES, fea
     once per feature count and fold and scores all sizes; fits run side by
     side as independent Spark jobs.
     """
-    table = FE.assign_split(build_model_table(spark, data_dir))
+    table = FE.assign_split(_rows_to_fit(spark, data_dir))
     fit_rows = table.where(F.col("split") == F.lit("train"))
     prep = FE.fit_preparation(fit_rows, FE.FULL_CATEGORICAL, FE.NUMERIC)
     vec = prep.transform(table, keep=("subject_id", "label", "split")).withColumn("vec", array_to_vector("features"))
@@ -332,43 +362,27 @@ def forest_grid_search(spark: SparkSession, data_dir: str, trees=GRID_TREES, fea
                                                "best boolean, validation_r2 double, test_r2 double"))
 
 
+@_no_rows_if_empty("feature string, repeat int, r2_drop double, mean_r2_drop double, importance_rank int")
 def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = PERMUTATION_REPEATS) -> DataFrame:
     """Drop in training R squared of the fitted forest when one raw column is shuffled.
 
-    Each column is shuffled within large random buckets of rows: rows and
-    values are ordered by two different seeded hashes inside a bucket and
-    paired by position, so no single task ever orders the whole table.
+    The rows are numbered once in a random order, and every repeat deals a
+    column's values out by another permutation of these numbers.
     """
-    from pyspark.sql import Window
-    table = FE.assign_split(build_model_table(spark, data_dir))
+    table = FE.assign_split(_rows_to_fit(spark, data_dir))
     train = table.where(F.col("split") != F.lit("test")).drop("split").cache()
     prep = FE.fit_preparation(train, FE.FULL_CATEGORICAL, FE.NUMERIC)
+
     def vectors(df):
         return prep.transform(df, keep=("subject_id", "label", "feature", "repeat")) \
             .withColumn("vec", array_to_vector("features"))
+
     base = train.withColumn("feature", F.lit(None).cast("string")).withColumn("repeat", F.lit(0))
     model = _tree("random_forest").fit(vectors(base))
-    n = train.count()
-    buckets = max(1, -(-n // PERMUTATION_BUCKET_ROWS))
-    raw = FE.FULL_CATEGORICAL + FE.NUMERIC
-    variants = []
-    for col in raw:
-        for rep in range(1, repeats + 1):
-            salt = f"{col}:{rep}"
-            b = F.pmod(F.xxhash64(F.lit(SEED), F.lit(salt), F.col("subject_id")), F.lit(buckets))
-            keyed = train.withColumn("_b", b)
-            rows = keyed.withColumn("_i", F.row_number().over(
-                Window.partitionBy("_b").orderBy(F.xxhash64(F.lit(salt), F.lit("row"), F.col("subject_id")),
-                                                 "subject_id")))
-            vals = keyed.select("_b", F.col(col).alias("_v"), F.row_number().over(
-                Window.partitionBy("_b").orderBy(F.xxhash64(F.lit(salt), F.lit("value"), F.col("subject_id")),
-                                                 "subject_id")).alias("_i"))
-            shuffled = rows.drop(col).join(vals, ["_b", "_i"]).withColumnRenamed("_v", col) \
-                .drop("_b", "_i").withColumn("feature", F.lit(col)).withColumn("repeat", F.lit(rep))
-            variants.append(shuffled.select(*base.columns))
+    numbered = number_rows(train, F.xxhash64(F.lit(SEED), "subject_id"), F.col("subject_id"))
     allv = base
-    for v in variants:
-        allv = allv.unionByName(v)
+    for col in FE.FULL_CATEGORICAL + FE.NUMERIC:
+        allv = allv.unionByName(shuffled_column(numbered, col, repeats, SEED).drop("number").withColumn("feature", F.lit(col)))
     results = _r2_by(model.transform(vectors(allv)), "feature", "repeat")
     train.unpersist()
     baseline = next(r.r2 for r in results if r.feature is None)
@@ -401,13 +415,14 @@ def _linear_score(kind: str, fitted: DataFrame, per_fold: dict, held: M.Moments
     return M.r2_from_moments(held.restrict(selected), *_leave_one_out_ridge(fitted, total, selected)[1:])
 
 
+@_no_rows_if_empty("model string, feature_set string, cv_r2 double, test_r2 double")
 def model_comparison(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
     """Cross-validated and test R squared of every model on the full and reduced feature sets.
 
     Each fold is scored by models that never saw it: the preparation, the
     selected features and the penalties all come from the other folds.
     """
-    table = FE.assign_folds(FE.assign_split(build_model_table(spark, data_dir)), folds).cache()
+    table = FE.assign_folds(FE.assign_split(_rows_to_fit(spark, data_dir)), folds).cache()
     fit_rows = table.where(F.col("split") != F.lit("test"))
     fold_ids = sorted(r.fold for r in fit_rows.select("fold").distinct().collect())
     parts = {f: (fit_rows.where(F.col("fold") != f), fit_rows.where(F.col("fold") == f)) for f in fold_ids if len(fold_ids) > 1}
