@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from trellis.llm.words import SPACED, Words, mix, words_of
+from trellis.llm.words import SPACED, Words, mix, release_memory, words_of
 from trellis.sources.tables import read_table
 
 WINDOW = 4096
@@ -215,7 +215,8 @@ def _packed(path: str, window: int):
                     held = 0
         if ids:
             yield flush()
-        pa.default_memory_pool().release_unused()  # the worker goes on to other work
+        ids, terms, keys = [], [], []
+        release_memory()
 
     return run
 

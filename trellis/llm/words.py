@@ -8,6 +8,7 @@ the same hash in any document, slice, task or run.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -151,3 +152,14 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 def longs(values: np.ndarray) -> np.ndarray:
     """Unsigned hashes as Spark's signed longs."""
     return values.view(np.int64)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, for the other workers of the machine.
+
+    Python workers live on after a task, and both Arrow and the C library keep what it freed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
