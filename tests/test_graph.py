@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.conftest import assert_matches_sql, data_dir
+from tests.conftest import assert_matches_sql, data_dir, rows_of
 from trellis.operators import graph as G
 from trellis.operators import links as L
 from trellis.plans import graph as J
@@ -110,3 +111,14 @@ def test_crawl_resumes_after_any_round(spark, tmp_path, stopped_after):
     assert sorted((r.url, r.depth, r.stored) for r in got.collect()) == [
         ("http://site.test/a", 1, True), ("http://site.test/b", 2, True),
         ("http://site.test/gone?x=1&y=2", 3, False)]
+
+
+def test_links_of_a_hub_spread_without_changing_ranks(spark, monkeypatch):
+    edges = spark.createDataFrame([("hub", f"n{i}") for i in range(60)] + [(f"n{i}", "hub") for i in range(0, 60, 7)] + [("n1", "n2")],
+                                  "src string, dst string")
+    expected = rows_of(G.pagerank(edges, rounds=7))
+    monkeypatch.setattr(G, "LINKS_PER_CHUNK", 5)
+    links, _ = G.links_in_chunks(edges)
+    parts = links.where("src = 'hub'").groupBy(F.spark_partition_id().alias("part")).count().collect()
+    assert len(parts) > 3 and sum(p["count"] for p in parts) == 60
+    assert rows_of(G.pagerank(edges, rounds=7)) == expected

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from trellis.operators.numbering import number_rows, shuffled_column
+from trellis.operators.numbering import number_rows, running_totals, shuffled_column
 
 
 def test_numbers_follow_the_order(spark):
@@ -27,3 +27,9 @@ def test_shuffled_columns_hold_their_old_values(spark):
         assert any(v != i % 5 for i, v in pairs)
     assert len({tuple(sorted(p)) for p in found.values()}) == 4
     assert shuffled_column(numbered.limit(0), "value", 2, 1).collect() == []
+
+
+def test_running_totals_start_anew_in_each_group(spark):
+    rows = [(g, v, (v * 7 + g) % 5) for g in range(3) for v in range(40 * g + 1)]
+    got = running_totals(spark.createDataFrame(rows, "g long, v long, n long").repartition(6), "n", ["g"], "v").collect()
+    assert sorted(map(tuple, got)) == [(g, v, n, sum(m for h, w, m in rows if h == g and w < v)) for g, v, n in rows]

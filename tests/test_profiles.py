@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,17 @@ def test_box_stats_worked_example(spark):
     assert (r.lower_whisker, r.upper_whisker, r.n_outliers) == (1.0, 5.0, 1)
 
 
+def test_box_stats_of_large_groups_equal_sorted_values(spark):
+    values = {g: sorted((i * i * 37 + g) % 211 / 4 for i in range(n)) for g, n in enumerate([1, 2, 3, 500, 1001])}
+    df = spark.createDataFrame([(g, v) for g, vs in values.items() for v in [*vs, None]], "g int, v double")
+    got = {r.g: r for r in P.box_stats(df.repartition(5), "v", ["g"]).collect()}
+    assert set(got) == set(values)
+    for g, vs in values.items():
+        q1, median, q3 = np.quantile(vs, [0.25, 0.5, 0.75])
+        inside = [v for v in vs if q1 - 1.5 * (q3 - q1) <= v <= q3 + 1.5 * (q3 - q1)]
+        assert tuple(got[g])[1:] == pytest.approx((len(vs), q1, median, q3, min(inside), max(inside), len(vs) - len(inside)))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_approx_quantiles_rank_bound(spark, folder):
     d = data_dir(folder)

@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trellis.operators.skew import hot_key_salts
 from trellis.session import checkpoint_root
 
 DAMPING = 0.85
 ROUNDS = 20
 # Rounds between checkpoints that cut the growing plan.
 CHECKPOINT_EVERY = 5
+# Links of one source that stay together; a source with more is cut into chunks.
+LINKS_PER_CHUNK = 100_000
 
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
@@ -31,12 +34,6 @@ def adjacency(edges: DataFrame) -> DataFrame:
         .withColumn("out_degree", F.size("neighbours").cast("int"))
 
 
-def out_degrees(edges: DataFrame) -> DataFrame:
-    """Distinct out-degree per source, as a plain aggregate."""
-    return edges.select("src", "dst").distinct().groupBy("src").agg(
-        F.count(F.lit(1)).cast("int").alias("out_degree"))
-
-
 def rank_contributions(edges: DataFrame, ranks: DataFrame | None = None) -> DataFrame:
     """Rank each distinct edge carries: the source's rank over its out-degree.
 
@@ -51,28 +48,45 @@ def rank_contributions(edges: DataFrame, ranks: DataFrame | None = None) -> Data
     return e.join(r, "src").select("src", "dst", (F.col("rank") / F.col("_deg")).alias("contribution"))
 
 
-def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
-             checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
-    """Ranks after ``rounds`` source-seeded rounds; may be empty.
+def links_in_chunks(edges: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``src, chunk, dst, share`` per distinct edge, and ``src, _salts`` for every source cut into chunks.
 
-    The distinct edges with each source's out-degree are computed once and
-    checkpointed; each round joins ranks to them on the source and sums the
-    contributions per destination. The rank table is checkpointed every few
-    rounds so the plan does not grow with the round count.
+    ``share`` is the part of the source's rank that the edge carries. A source with more
+    than :data:`LINKS_PER_CHUNK` links is cut by destination. The links are hash-partitioned by
+    source and chunk and checkpointed with that layout, so a join on both never moves them.
+    If no source is cut, the second table is None and the layout goes by source alone.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = edges.select("src", "dst").distinct()
-    deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    # Edges are hash-partitioned by source once and checkpointed with that layout,
-    # so each round's join only moves the rank table, never the edges.
-    links = e.join(deg, "src").select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("_share")) \
-        .repartition(parts, "src").checkpoint()
-    ranks = deg.select(F.col("src").alias("node"), F.lit(1.0).alias("rank"))
+    degrees = e.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
+    chunks = hot_key_salts(degrees, ["src"], "degree", LINKS_PER_CHUNK)
+    links = e.join(degrees, "src").join(chunks, "src", "left").select(
+        "src", F.pmod(F.xxhash64("dst"), F.coalesce("_salts", F.lit(1))).cast("int").alias("chunk"),
+        "dst", (F.lit(1.0) / F.col("degree")).alias("share"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if chunks.isEmpty():
+        return links.repartition(parts, "src").checkpoint(), None
+    return links.repartition(parts, "src", "chunk").checkpoint(), chunks
+
+
+def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
+             checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
+    """Ranks after ``rounds`` source-seeded rounds; may be empty.
+
+    Each round joins ranks to the prepared links and sums the contributions
+    per destination; a source cut into chunks has its rank copied to each of
+    them. The rank table is checkpointed every few rounds so the plan does not
+    grow with the round count.
+    """
+    links, chunks = links_in_chunks(edges)
+    ranks = links.select(F.col("src").alias("node")).distinct().withColumn("rank", F.lit(1.0))
     for i in range(1, rounds + 1):
-        sent = links.join(ranks.withColumnRenamed("node", "src"), "src") \
-            .select("dst", (F.col("rank") * F.col("_share")).alias("_c"))
+        received, keys = ranks.withColumnRenamed("node", "src"), ["src"]
+        if chunks is not None:
+            received, keys = received.join(chunks, "src", "left").select(
+                "src", "rank", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)).alias("chunk")), ["src", "chunk"]
+        sent = links.join(received, keys).select("dst", (F.col("rank") * F.col("share")).alias("_c"))
         ranks = sent.groupBy(F.col("dst").alias("node")).agg(
             (F.lit(1.0 - damping) + F.lit(damping) * F.sum("_c")).alias("rank"))
         if i % checkpoint_every == 0 and i < rounds:

@@ -1,8 +1,9 @@
-"""Consecutive row numbers over a whole table, without a single-task window."""
+"""Row numbers and running totals over a whole table, without a single-task window."""
 
 from __future__ import annotations
 
 import random
+from collections.abc import Sequence
 from math import gcd
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +34,22 @@ def number_rows(df: DataFrame, *order: Column, column: str = "number") -> DataFr
             .select(*df.drop(column).columns, column))
 
 
+def running_totals(df: DataFrame, amount: str, by: Sequence[str], order: str, column: str = "before") -> DataFrame:
+    """Add ``column``: the sum of ``amount`` over the rows of the same group that come before this one.
+
+    Rows are range-partitioned by group and ``order``, so a large group spreads over
+    many tasks; the totals of its parts, one row each, give every part its start.
+    ``order`` must differ between the rows of a group. Groups with a null key are left out.
+    """
+    part, start = f"{column}_part", f"{column}_start"
+    placed = write_table(df.repartitionByRange(*by, order).withColumn(part, F.spark_partition_id()),
+                         fresh_dir(df.sparkSession, "running-totals"))
+    totals = placed.groupBy(*by, part).agg(F.sum(amount).alias("_total"))
+    starts = totals.select(*by, part, (F.sum("_total").over(Window.partitionBy(*by).orderBy(part)) - F.col("_total")).alias(start))
+    within = F.sum(amount).over(Window.partitionBy(*by, part).orderBy(order)) - F.col(amount)
+    return placed.withColumn(column, within).join(starts, [*by, part]).withColumn(column, F.col(column) + F.col(start)).drop(part, start)
+
+
 def shuffled_column(numbered: DataFrame, column: str, repeats: int, seed: int, number: str = "number") -> DataFrame:
     """The rows once per ``repeat`` (from 1), each time with the values of ``column`` dealt out anew.
 

@@ -12,6 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from trellis.operators.numbering import running_totals
+from trellis.session import fresh_dir
+from trellis.sources.tables import write_table
+
 
 def _missing(df: DataFrame, name: str, blank_is_missing: bool) -> Column:
     c = F.col(f"`{name}`")
@@ -60,26 +64,49 @@ def mosaic_table(df: DataFrame, x: str, y: str, facet: str | None = None) -> Dat
                          (F.col("n") / F.sum("n").over(column)).alias("height"))
 
 
+def exact_quantiles(counts: DataFrame, value: str, by: Sequence[str], probs: dict[str, float]) -> DataFrame:
+    """``by..., n`` and one column per entry of ``probs``, from ``by..., value, n, before`` rows.
+
+    ``before`` counts the smaller values of the group. A quantile between two
+    values is interpolated linearly.
+    """
+    total = counts.groupBy(*by).agg(F.sum("n").alias("_n"))
+    rows = counts.join(total, list(by))
+
+    def at(place):
+        return F.max(F.when((F.col("before") <= place) & (place < F.col("before") + F.col("n")), F.col(value)))
+
+    found = []
+    for name, p in probs.items():
+        place = F.lit(p) * (F.col("_n") - 1)
+        found += [at(F.floor(place)).alias(f"_low_{name}"), at(F.ceil(place)).alias(f"_high_{name}")]
+
+    def between(name, p):
+        low, high, place = F.col(f"_low_{name}"), F.col(f"_high_{name}"), F.lit(p) * (F.col("n") - 1)
+        return (low + (place - F.floor(place)) * (high - low)).alias(name)
+
+    return rows.groupBy(*by).agg(F.sum("n").alias("n"), *found).select(*by, "n", *[between(*q) for q in probs.items()])
+
+
 def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """``by..., n, q1, median, q3, lower_whisker, upper_whisker, n_outliers``.
 
     Quartiles interpolate linearly between order statistics; whiskers are
-    the most extreme values within 1.5 IQR of the quartiles.
+    the most extreme values within 1.5 IQR of the quartiles. All of it comes from
+    one table of different values and their counts.
     """
     v = F.col(value)
-    data = df.where(v.isNotNull())
-    q = data.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
-                              F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    q = q.select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    counts = write_table(df.where(v.isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("n")),
+                         fresh_dir(df.sparkSession, "value-counts"))
+    counts = running_totals(counts, "n", by, value)
+    q = exact_quantiles(counts, value, by, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     lo = F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))
-    joined = data.join(q, list(by))
     inside = (v >= lo) & (v <= hi)
-    extremes = joined.groupBy(*by, "n", "q1", "median", "q3").agg(
+    return counts.withColumnRenamed("n", "_count").join(q, list(by)).groupBy(*by, "n", "q1", "median", "q3").agg(
         F.min(F.when(inside, v)).alias("lower_whisker"),
         F.max(F.when(inside, v)).alias("upper_whisker"),
-        F.count(F.when(~inside, F.lit(1))).alias("n_outliers"))
-    return extremes
+        F.sum(F.when(inside, 0).otherwise(F.col("_count"))).alias("n_outliers"))
 
 
 def approx_quantiles(df: DataFrame, value: str, by: Sequence[str], probs: Sequence[float],
