@@ -195,3 +195,13 @@ def test_comparison_has_every_linear_model_and_prepares_each_fold_anew(spark, mo
     monkeypatch.setattr(J, "build_model_table", lambda *_: FE.assign_split(table).where("split <> 'test'").drop("split"))
     folds = [r.r2 for r in J.cross_validated_r2(spark, "").collect()]
     assert got["ridge", "full"].cv_r2 == pytest.approx(np.mean(folds), abs=3e-6)
+
+
+def test_lasso_selection_returns_the_ridge_weights_of_selected_features(spark, monkeypatch):
+    rows = [(i, "FM"[i % 2], 30.0 + i % 50, float(i % 2 and i % 10 > 1)) for i in range(200)]
+    table = spark.createDataFrame(rows, "subject_id long, gender string, age double, label double").select("*", *[
+        F.lit("same").alias(c) for c in FE.FULL_CATEGORICAL if c != "gender"])
+    monkeypatch.setattr(J, "build_model_table", lambda *_: table)
+    got = J.lasso_select_then_ridge(spark, "").collect()
+    assert any(r.selected for r in got)
+    assert all((r.ridge_weight is not None) == r.selected for r in got)
