@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from trellis.functions.time import parse_timestamp
 from trellis.operators.links import extract_links
-from trellis.sources.keyed_text import keyed_lines, parse_keyed_lines
+from trellis.sources.keyed_text import keyed_lines, parse_keyed_lines, read_keyed_text, write_keyed_text
 from trellis.sources.ratings import rating_line_fields
 
 
@@ -34,3 +34,10 @@ def test_links_of_odd_tags(spark):
 
 def test_trailing_line_break_is_no_timestamp(spark):
     assert spark.range(1).select(parse_timestamp(F.lit("2100-01-01 00:00:00\n"))).first()[0] is None
+
+
+def test_written_scores_take_less_space_than_their_text(spark, tmp_path):
+    scores = spark.range(20000).select((F.col("id") % 100).alias("user_id"), F.col("id").cast("string").alias("movie_id"), F.lit(0.123456789012345).alias("score"))
+    write_keyed_text(scores, str(tmp_path / "scores"), "score")
+    assert sum(f.stat().st_size for f in (tmp_path / "scores").glob("part-*")) < 20000 * 10
+    assert read_keyed_text(spark, str(tmp_path / "scores"), "score").exceptAll(scores).isEmpty()
