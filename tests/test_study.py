@@ -205,3 +205,13 @@ def test_lasso_selection_returns_the_ridge_weights_of_selected_features(spark, m
     got = J.lasso_select_then_ridge(spark, "").collect()
     assert any(r.selected for r in got)
     assert all((r.ridge_weight is not None) == r.selected for r in got)
+
+
+@pytest.mark.parametrize("kind", ["decision_tree", "random_forest"])
+def test_deep_trees_remember_the_node_of_every_row(spark, kind):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(80, 2))
+    rows = _xy(spark, x, x[:, 0] > 0.3 * x[:, 1]).withColumn("vec", array_to_vector("features")).coalesce(1).cache()
+    tree = J._tree(kind, **({"numTrees": 5} if kind == "random_forest" else {}))
+    assert tree.getCacheNodeIds()
+    assert tree.fit(rows).toDebugString.split("\n")[1:] == tree.copy({tree.cacheNodeIds: False}).fit(rows).toDebugString.split("\n")[1:]
