@@ -4,7 +4,7 @@ Per-user movie counts are the state: each micro-batch adds its counts
 ``d(u, m)`` as a new delta folder, and the pair counts change by
 ``d(a) * new(b) + old(a) * d(b)`` for every user in the batch, where ``old``
 sums the user's earlier deltas and ``new = old + d``. Only users seen in the
-batch are touched. Both folders of a batch are keyed by its id and written
+batch are touched, and their pairs are added up in blocks. Both folders of a batch are keyed by its id and written
 at most once, so a replayed batch counts nothing twice.
 """
 
@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trellis.operators.recommend import USER_MOVIES_PER_TASK
-from trellis.operators.skew import hot_key_salts, salted_join
+from trellis.operators.pair_blocks import count_pairs
+from trellis.operators.recommend import MOVIE_USERS_PER_TASK, USER_MOVIES_PER_TASK
 from trellis.sources.ratings import parse_rating_lines
 from trellis.streaming.sinks import finished_batches, read_batches, write_batch
 
@@ -25,20 +25,7 @@ _PAIRS = "movie_a string, movie_b string, n bigint"
 
 def pair_increments(delta: DataFrame, old: DataFrame) -> DataFrame:
     """``movie_a, movie_b, n`` added to the pair counts by a batch of per-user counts."""
-    users = delta.select("user_id").distinct()
-    old = old.join(users, "user_id", "left_semi")
-    new = delta.unionByName(old).groupBy("user_id", "movie_id").agg(F.sum("c").alias("c"))
-    sizes = new.groupBy("user_id").agg(F.count(F.lit(1)).alias("k"))
-    salts = hot_key_salts(sizes, ["user_id"], "k", USER_MOVIES_PER_TASK)
-
-    def side(df, name, count):
-        return df.select("user_id", F.col("movie_id").alias(name), F.col("c").alias(count))
-
-    first = salted_join(side(delta, "movie_a", "da"), side(new, "movie_b", "nb"), ["user_id"], salts,
-                        spread_by=["movie_a"]).select("movie_a", "movie_b", (F.col("da") * F.col("nb")).alias("n"))
-    second = salted_join(side(old, "movie_a", "oa"), side(delta, "movie_b", "db"), ["user_id"], salts,
-                         spread_by=["movie_a"]).select("movie_a", "movie_b", (F.col("oa") * F.col("db")).alias("n"))
-    return first.unionByName(second).groupBy("movie_a", "movie_b").agg(F.sum("n").cast("bigint").alias("n"))
+    return count_pairs(delta, USER_MOVIES_PER_TASK, MOVIE_USERS_PER_TASK, earlier=old).drop("row_n")
 
 
 def process_batch(spark: SparkSession, lines: DataFrame, job_dir: str, batch_id: int) -> None:
@@ -56,7 +43,10 @@ def process_batch(spark: SparkSession, lines: DataFrame, job_dir: str, batch_id:
 def current_pairs(spark: SparkSession, job_dir: str) -> DataFrame:
     """Pair counts over every finished batch."""
     increments = f"{job_dir}/pair_increments"
-    rows = read_batches(spark, finished_batches(spark, increments), _PAIRS)
+    batches = finished_batches(spark, increments)
+    rows = read_batches(spark, batches, _PAIRS)
+    if len(batches) == 1:  # a batch has one row per pair
+        return rows.drop("batch")
     total = rows.groupBy("movie_a", "movie_b").agg(F.sum("n").cast("bigint").alias("n"))
     return total.where(F.col("n") > 0)
 
