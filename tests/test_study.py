@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql, data_dir
@@ -92,6 +93,14 @@ def test_first_trees_of_a_forest_score_every_size(spark):
     assert 0.6 < scores[True, 4] < scores[False, 4]
 
 
+def test_forest_sizes_are_scored_in_one_pass(spark, monkeypatch):
+    df = _planted(spark).withColumn("vec", array_to_vector("features"))
+    model = J._tree("random_forest", numTrees=6, maxDepth=4).fit(df)
+    one_tree = J._r2(model.trees[0].setFeaturesCol("vec").transform(df))
+    monkeypatch.setattr(DecisionTreeRegressionModel, "transform", lambda *_: pytest.fail("a pass for a single tree"))
+    assert J.forest_size_scores(model, df, (1, 6), F.lit(False))[False, 1] == pytest.approx(one_tree)
+
+
 def test_forest_grid_search_scores_every_point(spark):
     rows = J.forest_grid_search(spark, data_dir("sf0.001"), trees=(4, 8), features=(3, 5), folds=2).collect()
     assert {(r.num_trees, r.max_features) for r in rows} == {(4, 3), (4, 5), (8, 3), (8, 5)}
